@@ -1,0 +1,42 @@
+"""Session helpers: making the package importable on executors."""
+
+from __future__ import annotations
+
+import io
+import os
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from evlens.sources.sinks import output_root
+
+SHIPPED_SETTING = "evlens.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make `evlens` importable in Python workers, once per session.
+
+    Jobs that run Python per group (pandas state functions) need the package
+    on every executor. Where it is not installed there, this zips the package
+    into the shared output folder and adds it to the session, as
+    `--py-files` would.
+    """
+    if spark.conf.get(SHIPPED_SETTING, "false") == "true":
+        return
+    package_dir = Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package_dir.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("evlens") / path.relative_to(package_dir))
+    root = output_root(spark)
+    target = f"{root}/lib/evlens-{len(buffer.getvalue())}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError(f"install evlens on the executors or pass it with --py-files ({target})")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with open(local, "wb") as fh:
+        fh.write(buffer.getvalue())
+    spark.sparkContext.addPyFile(local)
+    spark.conf.set(SHIPPED_SETTING, "true")
