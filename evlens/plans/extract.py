@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from evlens.sources.csv_extract import distinct_lines, parse_lines, quarantined_lines, typed_rows
-from evlens.sources.sinks import table_location, write_table
+from evlens.sources.sinks import table_location, work_location, write_table
 from evlens.sources.tables import read_csv_lines
 
 
@@ -22,7 +22,7 @@ def load_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     replaces both tables.
     """
     parsed = write_table(
-        parsed_extract(spark, data_dir), table_location(spark, data_dir, "extract_parsed")
+        parsed_extract(spark, data_dir), work_location(spark, data_dir, "extract_parsed")
     )
     typed = write_table(typed_rows(parsed), table_location(spark, data_dir, "extract_registrations"))
     bad = write_table(

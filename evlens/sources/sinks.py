@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,15 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{output_root(spark)}/{dataset_tag(data_dir)}/{name}"
 
 
+def work_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A fresh folder for an intermediate table of one run.
+
+    Intermediate tables cut lineage inside a job. Each run gets its own
+    folder, so a DataFrame read from an earlier run's table stays valid.
+    """
+    return table_location(spark, data_dir, f"work/{name}-{uuid.uuid4().hex[:12]}")
+
+
 def write_table(
     df: DataFrame,
     path: str,
