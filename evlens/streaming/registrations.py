@@ -7,17 +7,12 @@ of `data_dir` into the shared output root and returns the resulting table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from evlens.functions.numeric import month_end
 from evlens.plans import populations as pop
-from evlens.session import ship_package
 from evlens.sources.tables import REGISTRATION_SCHEMA, REGISTRATIONS
 from evlens.streaming.common import (
     batch_writer,
@@ -166,44 +161,15 @@ def streaming_watermarked_monthly_counts(spark: SparkSession, data_dir: str) ->
 
 # ------------------------------------------------------------------ vehicles per county
 
-COUNTY_DELTA_SCHEMA = T.StructType(
-    [T.StructField("county", T.StringType()), T.StructField("delta", T.LongType())]
-)
-VEHICLE_STATE_SCHEMA = T.StructType(
-    [T.StructField("loaded_us", T.LongType()), T.StructField("county", T.StringType())]
+CURRENT_ROW_SCHEMA = T.StructType(
+    [
+        T.StructField(pop.VEHICLE_KEY, T.LongType()),
+        T.StructField(pop.LOAD_TIME, T.TimestampNTZType()),
+        T.StructField("county", T.StringType()),
+    ]
 )
 
 
-def _track_vehicle(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per vehicle: when a row newer than the current one arrives, move it between counties.
-
-    Emits -1 for the county left and +1 for the county joined; the state
-    holds the current row's load time and county.
-    """
-    best_us, best_county = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["loaded_us"].idxmax()
-        us = int(pdf.at[i, "loaded_us"])
-        if best_us is None or us > best_us:
-            best_us, best_county = us, pdf.at[i, "county"]
-    if best_us is None:
-        return
-    best_county = None if pd.isna(best_county) else str(best_county)
-    if state.exists:
-        old_us, old_county = state.get
-        if best_us <= old_us:
-            return
-        counties, deltas = [old_county, best_county], [-1, 1]
-    else:
-        counties, deltas = [best_county], [1]
-    state.update((best_us, best_county))
-    yield pd.DataFrame({"county": pd.Series(counties, dtype=object), "delta": deltas})
-
-
 def county_vehicle_counts(
     spark: SparkSession,
     source_dir: str,
@@ -214,41 +180,31 @@ def county_vehicle_counts(
 ) -> DataFrame:
     """Current vehicles per county, maintained as vehicles arrive and move.
 
-    Per-vehicle state (latest load time and county) lives in the checkpoint;
-    each micro-batch writes its county deltas, summed per county, to its own
-    batch folder. The current counts are the sums of all deltas.
+    The stream keeps each vehicle's current row (greatest load time) in the
+    state store with a built-in `max(struct(load time, county))` aggregation,
+    so a late, older row never displaces a newer one. Each micro-batch writes
+    the current rows of the vehicles it touched to its own batch folder; the
+    counts are taken over the latest entry per vehicle in those folders.
     """
-    ship_package(spark)
-    rows = _source(spark, source_dir, file_pattern, max_files_per_trigger).select(
-        pop.VEHICLE_KEY,
-        F.timestamp_diff(
-            "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(pop.LOAD_TIME)
-        ).alias("loaded_us"),
-        "county",
+    rows = _source(spark, source_dir, file_pattern, max_files_per_trigger)
+    current_rows = (
+        rows.groupBy(pop.VEHICLE_KEY)
+        .agg(F.max(F.struct(pop.LOAD_TIME, "county")).alias("cur"))
+        .select(pop.VEHICLE_KEY, F.col("cur")[pop.LOAD_TIME].alias(pop.LOAD_TIME), F.col("cur")["county"].alias("county"))
     )
-    deltas = rows.groupBy(pop.VEHICLE_KEY).applyInPandasWithState(
-        _track_vehicle,
-        COUNTY_DELTA_SCHEMA,
-        VEHICLE_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
+    run_available(
+        current_rows.writeStream.outputMode("update").foreachBatch(batch_writer(table_path)), checkpoint
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("county").agg(F.sum("delta").cast("bigint").alias("delta"))
-        batch_writer(table_path)(summed, batch_id)
-
-    run_available(deltas.writeStream.outputMode("append").foreachBatch(write), checkpoint)
     return current_county_counts(spark, table_path)
 
 
 def current_county_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """(county, n_vehicles) from the delta batches of `county_vehicle_counts`."""
+    """(county, n_vehicles) from the current-row batches of `county_vehicle_counts`."""
+    log = read_batches(spark, table_path, CURRENT_ROW_SCHEMA)
     return (
-        read_batches(spark, table_path, COUNTY_DELTA_SCHEMA)
+        pop.current(log)
         .groupBy("county")
-        .agg(F.sum("delta").cast("bigint").alias("n_vehicles"))
-        .filter(F.col("n_vehicles") > 0)
+        .agg(F.count(F.lit(1)).alias("n_vehicles"))
     )
 
 

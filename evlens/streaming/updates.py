@@ -2,55 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from evlens.operators.versions import apply_changes, normalized_op
 from evlens.plans import populations as pop
-from evlens.session import ship_package
 from evlens.sources.sinks import write_table
 from evlens.sources.tables import UPDATE_SCHEMA, UPDATES, VEHICLE_ATTRIBUTES, read_registrations
 from evlens.streaming.common import batch_writer, file_stream, read_batches, run_available, stream_paths
 
-APPLIED_SCHEMA = T.StructType(list(UPDATE_SCHEMA.fields) + [T.StructField("changed_us", T.LongType())])
-APPLIED_STATE_SCHEMA = T.StructType(
-    [T.StructField("changed_us", T.LongType()), T.StructField("change_id", T.LongType())]
+WINNER_SCHEMA = T.StructType(
+    [UPDATE_SCHEMA[pop.VEHICLE_KEY], UPDATE_SCHEMA["changed_at"], UPDATE_SCHEMA["change_id"], UPDATE_SCHEMA["op"]]
+    + [UPDATE_SCHEMA[a] for a in VEHICLE_ATTRIBUTES]
 )
 MERGED_COLUMNS = [pop.VEHICLE_KEY, *VEHICLE_ATTRIBUTES, "last_change_id", "last_changed_at"]
 
 
-def _accept_newer(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per vehicle: pass on the newest change of the batch if it beats the change applied so far.
-
-    Changes are ordered by (changed_at, change_id), so a late arrival never
-    overwrites a newer change.
-    """
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["changed_us", "change_id"]).iloc[[-1]]
-        if best is None or (
-            (int(top["changed_us"].iloc[0]), int(top["change_id"].iloc[0]))
-            > (int(best["changed_us"].iloc[0]), int(best["change_id"].iloc[0]))
-        ):
-            best = top
-    if best is None:
-        return
-    order = (int(best["changed_us"].iloc[0]), int(best["change_id"].iloc[0]))
-    if state.exists and order <= tuple(state.get):
-        return
-    state.update(order)
-    yield best
-
-
 def apply_update_stream(
     spark: SparkSession,
     base: DataFrame,
@@ -63,32 +31,28 @@ def apply_update_stream(
 ) -> DataFrame:
     """Consume changes in arrival order and keep the merged table at `table_path` current.
 
-    Changes with an unknown operation are dropped and redelivered change ids
-    are applied once (keyed state). Per vehicle, a change passes only when it
-    is newer than the change already applied; passed changes are appended to
-    the change log at `log_path`, one folder per micro-batch. After the
-    stream has caught up, the merged table is rebuilt from `base` (one row per
-    vehicle) and the log, and replaces the previous one, so a restart neither
-    loses nor doubles a change.
+    Changes with an unknown operation are dropped. The stream keeps each
+    vehicle's winning change, the greatest (changed_at, change_id), in the
+    state store with a built-in `max(struct(...))` aggregation: a late change
+    never displaces a newer one and a redelivered change id changes nothing.
+    Each micro-batch writes the winners of the vehicles it touched to its own
+    folder under `log_path`. After the stream has caught up, the merged table
+    is rebuilt from `base` (one row per vehicle) and the latest winner per
+    vehicle, and replaces the previous one, so a restart neither loses nor
+    doubles a change.
     """
-    ship_package(spark)
     changes = file_stream(spark, source_dir, UPDATE_SCHEMA, file_pattern, max_files_per_trigger)
-    valid = (
-        changes.withColumn("op", normalized_op("op"))
-        .filter(F.col("op").isin("UPSERT", "DELETE"))
-        .dropDuplicates(["change_id"])
-        .withColumn(
-            "changed_us",
-            F.timestamp_diff(
-                "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("changed_at")
-            ),
-        )
+    valid = changes.withColumn("op", normalized_op("op")).filter(F.col("op").isin("UPSERT", "DELETE"))
+    order = ["changed_at", "change_id", "op", *VEHICLE_ATTRIBUTES]
+    winners = (
+        valid.groupBy(pop.VEHICLE_KEY)
+        .agg(F.max(F.struct(*order)).alias("w"))
+        .select(pop.VEHICLE_KEY, *[F.col("w")[c].alias(c) for c in order])
     )
-    accepted = valid.groupBy(pop.VEHICLE_KEY).applyInPandasWithState(
-        _accept_newer, APPLIED_SCHEMA, APPLIED_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    run_available(
+        winners.writeStream.outputMode("update").foreachBatch(batch_writer(log_path)), checkpoint
     )
-    run_available(accepted.writeStream.outputMode("append").foreachBatch(batch_writer(log_path)), checkpoint)
-    log = read_batches(spark, log_path, APPLIED_SCHEMA).drop("changed_us")
+    log = read_batches(spark, log_path, WINNER_SCHEMA)
     merged = apply_changes(base, log, pop.VEHICLE_KEY, VEHICLE_ATTRIBUTES).select(*MERGED_COLUMNS)
     return write_table(merged.repartition(pop.VEHICLE_KEY), table_path)
 
