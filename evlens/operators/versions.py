@@ -81,11 +81,14 @@ def apply_changes(
     their base row with NULL `last_<id_col>` and `last_<time_col>`.
     Idempotent: applying the same feed again changes nothing.
 
-    Both sides are reduced to one row per key before the join, so the join is
-    one-to-one. Spark's adaptive execution broadcasts the winners when they are
-    small at run time and falls back to a sort-merge join otherwise.
+    Both sides are reduced to one row per key before the join, and both are
+    hash-partitioned by the key by those aggregations, so the join adds no
+    shuffle. Redelivered changes are identical rows and cannot change a
+    maximum, so they need no separate de-duplication pass.
     """
-    valid = valid_changes(changes, op_col, id_col)
+    valid = changes.withColumn(op_col, normalized_op(op_col)).filter(
+        F.col(op_col).isin("UPSERT", "DELETE")
+    )
     winners = valid.groupBy(_q(key)).agg(
         F.max(
             F.struct(*[_q(c) for c in seq_cols], _q(op_col), *[_q(a) for a in attributes])

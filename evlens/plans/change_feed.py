@@ -25,9 +25,11 @@ def merge_registration_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is rebuilt from the current registrations and the whole feed and
     replaces the previous output, so a rerun with the same feed leaves it
     unchanged and a rerun after a stop neither loses nor doubles a change.
-    Rows are written clustered by vehicle id for keyed reads.
+    The join leaves rows hash-partitioned by vehicle id; sorting within each
+    partition clusters the files by vehicle id for keyed reads, without
+    another shuffle.
     """
-    merged = merged_registrations(spark, data_dir).repartition(pop.VEHICLE_KEY)
+    merged = merged_registrations(spark, data_dir)
     return write_table(
         merged.sortWithinPartitions(pop.VEHICLE_KEY),
         table_location(spark, data_dir, "merged_registrations"),

@@ -54,7 +54,7 @@ def apply_update_stream(
     )
     log = read_batches(spark, log_path, WINNER_SCHEMA)
     merged = apply_changes(base, log, pop.VEHICLE_KEY, VEHICLE_ATTRIBUTES).select(*MERGED_COLUMNS)
-    return write_table(merged.repartition(pop.VEHICLE_KEY), table_path)
+    return write_table(merged.sortWithinPartitions(pop.VEHICLE_KEY), table_path)
 
 
 def streaming_update_apply(spark: SparkSession, data_dir: str) -> DataFrame:
