@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlens.functions.text import POSTAL_CODE_PATTERN, point_latitude, point_longitude
+from evlens.functions.text import (
+    POSTAL_CODE_PATTERN,
+    normalized_label,
+    point_latitude,
+    point_longitude,
+)
 from evlens.operators import cleaning
+from evlens.operators.charts import value_counts_by_key
 from evlens.operators.quality import rule_violations
 from evlens.plans import populations as pop
 from evlens.sources.sinks import table_location, write_table
@@ -82,3 +88,41 @@ def registration_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         pop.raw(spark, data_dir), validation_rules(), [pop.VEHICLE_KEY, pop.LOAD_TIME]
     )
     return write_table(flagged, table_location(spark, data_dir, "registration_violations"))
+
+
+# A stored range of exactly 999 miles is a placeholder of the publisher, not a measurement.
+RANGE_PLACEHOLDER = 999
+
+
+def range_outliers(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Known ranges implausible for their model, for review before any range statistic.
+
+    A row is flagged 'placeholder_999' when its range is the 999 placeholder,
+    else 'over_median_factor' when its range is at least `factor` times the
+    median known range of its model (normalised make and model, model year).
+    Medians come from (model, range, count) rows, so a popular model costs its
+    distinct ranges, not its rows.
+    """
+    rows = pop.raw(spark, data_dir).filter(pop.ranged_condition()).select(
+        pop.VEHICLE_KEY,
+        pop.LOAD_TIME,
+        normalized_label("make").alias("make_norm"),
+        normalized_label("model").alias("model_norm"),
+        pop.YEAR,
+        pop.RANGE,
+    )
+    grouped = rows.withColumn("g", F.struct("make_norm", "model_norm", pop.YEAR))
+    medians = (
+        value_counts_by_key(grouped.select("g", pop.RANGE), "g", pop.RANGE)
+        .groupBy("g")
+        .agg(F.percentile(F.col(pop.RANGE).cast("double"), F.lit(0.5), F.col("cnt")).alias("group_median"))
+    )
+    reason = F.when(F.col(pop.RANGE) == RANGE_PLACEHOLDER, F.lit("placeholder_999")).when(
+        F.col(pop.RANGE) >= F.lit(factor) * F.col("group_median"), F.lit("over_median_factor")
+    )
+    return (
+        grouped.join(medians, "g")
+        .withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .select(pop.VEHICLE_KEY, pop.LOAD_TIME, "make_norm", "model_norm", pop.YEAR, pop.RANGE, "group_median", "reason")
+    )

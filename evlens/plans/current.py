@@ -157,3 +157,28 @@ def vin_prefix_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         pop.YEAR,
     ).filter(F.col("make").isNotNull() & F.col("model").isNotNull() & F.col(pop.YEAR).isNotNull())
     return key_conflicts(rows, "vin_prefix", ["make", "model", pop.YEAR])
+
+
+def make_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised (make, model) of current vehicles: count, year span, type mix, median range and price.
+
+    A reference table of the models on the road; medians are over known
+    (non-NULL, non-zero) values and interpolate between order statistics.
+    """
+    cur = _current(spark, data_dir, "make", "model", pop.YEAR, "ev_type", pop.RANGE, pop.PRICE)
+    rows = cur.select(
+        normalized_label("make").alias("make_norm"),
+        normalized_label("model").alias("model_norm"),
+        pop.YEAR,
+        "ev_type",
+        F.nullif(F.col(pop.RANGE), F.lit(0)).cast("double").alias("rng"),
+        F.nullif(F.col(pop.PRICE), F.lit(0)).cast("double").alias("price"),
+    ).filter(F.col("make_norm").isNotNull() & F.col("model_norm").isNotNull())
+    return rows.groupBy("make_norm", "model_norm").agg(
+        F.count(F.lit(1)).alias("n_vehicles"),
+        F.min(pop.YEAR).alias("first_model_year"),
+        F.max(pop.YEAR).alias("last_model_year"),
+        F.count_if(pop.is_bev()).alias("n_bev"),
+        F.percentile("rng", 0.5).alias("median_range"),
+        F.percentile("price", 0.5).alias("median_msrp"),
+    )
