@@ -190,3 +190,16 @@ def test_quoted_names_work(spark):
     out = cleaning.sentinel_to_null(df, ["Electric Range", "Base MSRP"])
     assert rows(out) == [(1, None), (None, 5)]
     assert rows(profiling.missing_counts(out)) == [("Electric Range", 1), ("Base MSRP", 1)]
+
+
+def test_month_of_epoch_seconds_and_unkeyed_split(spark):
+    df = spark.createDataFrame([(2020.0,), (1_700_000_000.0,)], "y double")
+    assert [r.m for r in features.month_feature(df, "y", "m").collect()] == [1, 11]
+    train, test = features.train_test_split(spark.range(100), None)
+    assert train.count() + test.count() == 100
+
+
+def test_scatter_by_segment_filters_segments(spark):
+    df = spark.createDataFrame([("a", 1, 2), ("a", 1, 2), ("b", 1, 2), ("c", 3, 4)], "s string, x int, y int")
+    got = sorted(rows(charts.scatter_by_segment(df, "x", "y", "s", ["a", "b"])))
+    assert got == [("a", 1, 2, 2), ("b", 1, 2, 1)]
