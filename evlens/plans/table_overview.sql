@@ -1,11 +1,13 @@
 -- Row count of the registration table with each column's position, name and Spark type name.
-SELECT CAST(ordinal_position AS INTEGER) AS position,
+WITH cols AS (
+  SELECT row_number() OVER () AS position, column_name, column_type FROM (DESCRIBE ev_registrations)
+)
+SELECT CAST(position AS INTEGER) AS position,
        column_name,
-       CASE data_type
+       CASE column_type
             WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
             WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
             WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'DATE' THEN 'date'
-            ELSE lower(data_type) END AS data_type,
+            ELSE lower(column_type) END AS data_type,
        (SELECT CAST(count(*) AS BIGINT) FROM ev_registrations) AS n_rows
-FROM information_schema.columns
-WHERE table_name = 'ev_registrations'
+FROM cols
