@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evlens.operators.versions import apply_changes, change_history as history_of
 from evlens.plans import populations as pop
-from evlens.sources.sinks import table_location, write_table
+from evlens.sources.sinks import table_location, work_location, write_table
 from evlens.sources.tables import VEHICLE_ATTRIBUTES, read_updates
 
 MERGED_COLUMNS = [pop.VEHICLE_KEY, *VEHICLE_ATTRIBUTES, "last_change_id", "last_changed_at"]
@@ -38,5 +38,7 @@ def merge_registration_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each change's validity interval per vehicle."""
-    hist = history_of(read_updates(spark, data_dir), pop.VEHICLE_KEY)
+    hist = history_of(
+        read_updates(spark, data_dir), pop.VEHICLE_KEY, work_location(spark, data_dir, "change_order")
+    )
     return write_table(hist, table_location(spark, data_dir, "change_history"))

@@ -15,6 +15,7 @@ from evlens.functions.text import normalized_label, point_latitude, point_longit
 from evlens.operators.quality import key_conflicts, stratified_sample
 from evlens.operators.versions import transitions
 from evlens.plans import populations as pop
+from evlens.sources.sinks import work_location
 
 
 def _current(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -139,7 +140,13 @@ def stratified_sample_by_ev_type(
 
 def county_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between consecutive distinct rows of a vehicle whose county differs."""
-    moves = transitions(pop.raw(spark, data_dir), pop.VEHICLE_KEY, pop.LOAD_TIME, "county")
+    moves = transitions(
+        pop.raw(spark, data_dir),
+        pop.VEHICLE_KEY,
+        pop.LOAD_TIME,
+        "county",
+        work_location(spark, data_dir, "county_versions"),
+    )
     return moves.groupBy(
         F.col("from_value").alias("from_county"), F.col("to_value").alias("to_county")
     ).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 from evlens.functions.hashing import keyed_split
 from evlens.operators import charts, cleaning, correlation, features, grouping, profiling
 from evlens.operators.quality import key_conflicts, rule_violations
-from evlens.operators.versions import apply_changes, change_history, latest_per_key, transitions
+from evlens.operators.versions import (
+    apply_changes,
+    change_history,
+    latest_per_key,
+    transitions,
+    with_neighbor,
+)
 
 
 def rows(df):
@@ -149,7 +156,8 @@ def test_transitions_count_null_as_value(spark):
         [(1, 1, "A"), (1, 2, None), (1, 2, None), (1, 3, "B"), (2, 1, "A"), (2, 2, "A")],
         "k long, t long, c string",
     )
-    assert sorted(rows(transitions(df, "k", "t", "c")), key=repr) == sorted(
+    work = tempfile.mkdtemp(prefix="evlens-versions-")
+    assert sorted(rows(transitions(df, "k", "t", "c", work)), key=repr) == sorted(
         [(1, "A", None), (1, None, "B")], key=repr
     )
 
@@ -172,7 +180,8 @@ def test_apply_changes_upsert_delete_and_order(spark):
     assert got == [(1, "new", 10), (2, "keep", None), (4, "fresh", 13)]
     again = apply_changes(merged.select("k", "v"), changes, "k", ["v"])
     assert sorted(rows(again.select("k", "v"))) == [(1, "new"), (2, "keep"), (4, "fresh")]
-    hist = {r.change_id: r for r in change_history(changes, "k").collect()}
+    work = tempfile.mkdtemp(prefix="evlens-history-")
+    hist = {r.change_id: r for r in change_history(changes, "k", work).collect()}
     assert hist[11].valid_to == "2020-01-02" and hist[10].is_current and not hist[11].is_current
     assert hist[12].is_deleted and 14 not in hist
 
@@ -203,3 +212,17 @@ def test_scatter_by_segment_filters_segments(spark):
     df = spark.createDataFrame([("a", 1, 2), ("a", 1, 2), ("b", 1, 2), ("c", 3, 4)], "s string, x int, y int")
     got = sorted(rows(charts.scatter_by_segment(df, "x", "y", "s", ["a", "b"])))
     assert got == [("a", 1, 2, 2), ("b", 1, 2, 1)]
+
+
+def test_neighbors_of_a_key_spanning_many_partitions(spark):
+    # One hot key with many versions next to small keys, split over several range partitions.
+    rows_in = [(1, t, f"c{t % 3}") for t in range(400)] + [(k, 0, "x") for k in range(2, 40)]
+    df = spark.createDataFrame(rows_in, "k long, t long, c string")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        linked = with_neighbor(df, "k", ["t"], ["t"], "prev", tempfile.mkdtemp(prefix="evlens-nb-"))
+        got = {(r.k, r.t): r.prev_t for r in linked.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got[(1, 0)] is None and all(got[(1, t)] == t - 1 for t in range(1, 400))
+    assert all(got[(k, 0)] is None for k in range(2, 40))
