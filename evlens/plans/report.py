@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evlens.operators.models import feature_importances
 from evlens.plans import charts, correlations, price_models, profiles, rankings
 
 
@@ -23,7 +24,12 @@ def ev_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     and price, draws the range histogram, ranks counties, correlates range,
     price and year, and fits and compares every price model on one split.
     Each part is a small aggregate; only those results meet in the union.
+    Feature importances come from the models fitted for the comparison.
     """
+    comparison, fitted = price_models.fit_price_models(spark, data_dir)
+    importances = feature_importances(spark, fitted["random_forest"], "random_forest").unionByName(
+        feature_importances(spark, fitted["gbt_10"], "gbt_10")
+    )
     parts = [
         _section(profiles.population_funnel(spark, data_dir), "population", F.col("population"), F.col("n")),
         _section(
@@ -57,11 +63,9 @@ def ev_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.concat_ws("|", "col_x", "col_y"),
             F.col("r"),
         ),
+        _section(comparison, "model_rmse", F.col("model"), F.col("rmse")),
         _section(
-            price_models.price_model_comparison(spark, data_dir), "model_rmse", F.col("model"), F.col("rmse")
-        ),
-        _section(
-            price_models.feature_importances(spark, data_dir),
+            importances,
             "feature_importance",
             F.concat_ws("|", "model", "feature"),
             F.col("importance"),

@@ -151,3 +151,25 @@ def test_extract_stream_restart(spark):
         ("a.csv", 2, 1), ("a.csv", 4, 2)
     ]
     assert [(r.line_no, r.reason) for r in bad.collect()] == [(3, "field_count")]
+
+
+def test_watermarked_counts_drop_rows_later_than_the_limit(spark):
+    base, src = fresh()
+    table, ck = base + "/table", base + "/ck"
+    early = [
+        registration(1, "A", "2024-01-10 00:00:00"),
+        registration(2, "A", "2024-03-15 00:00:00"),
+    ]
+    late = [
+        registration(3, "A", "2024-03-16 00:00:00", registered="2024-01-11 00:00:00"),  # beyond 30 days
+        registration(4, "A", "2024-03-16 00:00:00", registered="2024-03-01 00:00:00"),  # within 30 days
+        registration(5, "A", "2024-06-01 00:00:00"),
+    ]
+    drop_file(src, "p1.parquet", early, REGISTRATION_SCHEMA)
+    stream_registrations.watermarked_monthly_counts(spark, src, table, ck, max_files_per_trigger=1)
+    drop_file(src, "p2.parquet", late, REGISTRATION_SCHEMA)
+    out = stream_registrations.watermarked_monthly_counts(spark, src, table, ck, max_files_per_trigger=1)
+    got = {r.month_end.isoformat(): (r.n, r.is_final) for r in out.collect()}
+    assert got["2024-01-31"] == (1, True)
+    assert got["2024-03-31"] == (2, True)
+    assert "2024-06-30" not in got
