@@ -54,6 +54,7 @@ def ingest_extract_stream(
 
 
 def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the extract lines of `data_dir` into typed rows, quarantining invalid lines."""
     table, checkpoint = stream_paths(spark, data_dir, "csv_ingest")
     typed, _ = ingest_extract_stream(
         spark, data_dir, table, table + "_quarantine", checkpoint, f"{CSV_LINES}.parquet"

@@ -56,6 +56,7 @@ def ingest_registrations(
 
 
 def streaming_registration_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the registration table of `data_dir` into the cleaned table, each (vehicle, load time) once."""
     table, checkpoint = stream_paths(spark, data_dir, "registration_ingest")
     return ingest_registrations(spark, data_dir, table, checkpoint, TABLE_FILE)
 
@@ -103,6 +104,7 @@ def monthly_counts(
 
 
 def streaming_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the registration table of `data_dir` into monthly registration counts, late rows included."""
     table, checkpoint = stream_paths(spark, data_dir, "monthly_counts")
     return monthly_counts(spark, data_dir, table, checkpoint, TABLE_FILE)
 
@@ -155,6 +157,7 @@ def watermarked_monthly_counts(
 
 
 def streaming_watermarked_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the registration table of `data_dir` into monthly counts with a 30-day lateness limit."""
     table, checkpoint = stream_paths(spark, data_dir, "watermarked_monthly_counts")
     return watermarked_monthly_counts(spark, data_dir, table, checkpoint, file_pattern=TABLE_FILE)
 
@@ -209,5 +212,6 @@ def current_county_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def streaming_county_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the registration table of `data_dir` into current vehicles per county."""
     table, checkpoint = stream_paths(spark, data_dir, "county_vehicle_counts")
     return county_vehicle_counts(spark, data_dir, table, checkpoint, TABLE_FILE)

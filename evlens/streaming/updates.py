@@ -58,6 +58,7 @@ def apply_update_stream(
 
 
 def streaming_update_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed of `data_dir` into the merged registration table."""
     table, checkpoint = stream_paths(spark, data_dir, "update_apply")
     base = pop.current(read_registrations(spark, data_dir))
     return apply_update_stream(
