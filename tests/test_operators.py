@@ -226,3 +226,18 @@ def test_neighbors_of_a_key_spanning_many_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got[(1, 0)] is None and all(got[(1, t)] == t - 1 for t in range(1, 400))
     assert all(got[(k, 0)] is None for k in range(2, 40))
+
+
+def test_wide_correlation_matrix_matches_pairwise(spark):
+    import random
+
+    rnd = random.Random(3)
+    cols = [f"c{i}" for i in range(10)]
+    # Made-up rows; column c9 is constant, so its correlations are undefined.
+    data = [tuple([rnd.random() for _ in range(9)] + [1.0]) for _ in range(60)]
+    df = spark.createDataFrame(data, ", ".join(f"{c} double" for c in cols))
+    wide = {(x, y): r for x, y, r in rows(correlation.correlation_matrix(df, cols))}
+    narrow = {(x, y): r for x, y, r in rows(correlation.pairwise_correlation(df, cols))}
+    assert set(wide) == set(narrow)
+    for k, v in narrow.items():
+        assert (v is None and wide[k] is None) or wide[k] == pytest.approx(v, abs=1e-9)
