@@ -52,11 +52,21 @@ def apply_update_stream(
     run_available(
         winners.writeStream.outputMode("update").foreachBatch(batch_writer(log_path)), checkpoint
     )
-    log = read_batches(spark, log_path, WINNER_SCHEMA)
-    merged = apply_changes(base, log, pop.VEHICLE_KEY, VEHICLE_ATTRIBUTES).select(*MERGED_COLUMNS)
+    merged = merged_view(spark, base, log_path)
     return write_table(merged.sortWithinPartitions(pop.VEHICLE_KEY), table_path)
 
 
+def merged_view(spark: SparkSession, base: DataFrame, log_path: str) -> DataFrame:
+    """The merged table as of the last committed micro-batch, read on demand.
+
+    Merge-on-read: the base rows overlaid with the latest winner per vehicle
+    in the change log. It is current after every micro-batch, while a running
+    stream is still going; `apply_update_stream` writes it out when it stops.
+    """
+    log = read_batches(spark, log_path, WINNER_SCHEMA)
+    return apply_changes(base, log, pop.VEHICLE_KEY, VEHICLE_ATTRIBUTES).select(*MERGED_COLUMNS)
+
+
 def streaming_update_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed of `data_dir` into the merged registration table."""
     table, checkpoint = stream_paths(spark, data_dir, "update_apply")
