@@ -95,3 +95,16 @@ def test_edge_lines(spark):
 @pytest.mark.parametrize("line", ["a,b", '"a,b', 'x,"y""z",w'])
 def test_expected_outcome_reader_agrees_on_simple_lines(line):
     assert expected_outcome(2, line) is not None
+
+
+def test_rerun_replaces_the_written_tables(spark, sf0001):
+    from evlens.plans.change_feed import merge_registration_updates
+    from evlens.plans.cleaning import clean_registrations
+
+    typed1, bad1 = load_extract(spark, sf0001)
+    n_typed, n_bad = typed1.count(), bad1.count()
+    typed2, bad2 = load_extract(spark, sf0001)
+    assert (typed2.count(), bad2.count()) == (n_typed, n_bad)
+    for query in (clean_registrations, merge_registration_updates):
+        first = query(spark, sf0001).count()
+        assert query(spark, sf0001).count() == first
