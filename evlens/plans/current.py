@@ -189,3 +189,21 @@ def make_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile("rng", 0.5).alias("median_range"),
         F.percentile("price", 0.5).alias("median_msrp"),
     )
+
+
+def utility_vehicles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current battery-electric and plug-in hybrid vehicles per electric utility and model year.
+
+    Utility lists are split at '||', trimmed, and each distinct utility of a
+    vehicle counts it once; NULL model years are their own group. For grid
+    planning: which utilities serve which vintages of each vehicle type.
+    """
+    cur = _current(spark, data_dir, "electric_utility", "ev_type", pop.YEAR)
+    rows = cur.select(
+        F.explode(split_list("electric_utility", "||")).alias("utility"), pop.YEAR, "ev_type"
+    )
+    return rows.groupBy("utility", pop.YEAR).agg(
+        F.count(F.lit(1)).alias("n_vehicles"),
+        F.count_if(F.col("ev_type") == pop.BEV).alias("n_bev"),
+        F.count_if(F.col("ev_type") == pop.PHEV).alias("n_phev"),
+    )
