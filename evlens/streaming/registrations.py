@@ -41,6 +41,7 @@ def ingest_registrations(
     checkpoint: str,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
+    repeat_horizon: str | None = None,
 ) -> DataFrame:
     """Append the cleaned form of arriving rows to `table_path`, each (vehicle, load time) once.
 
@@ -48,9 +49,23 @@ def ingest_registrations(
     in the checkpoint, however late they arrive; re-registrations (another
     load time) are kept. The file sink's commit log makes the output
     exactly-once across restarts.
+
+    The de-duplication state holds one key per distinct row. Where repeats
+    are known to arrive within a bounded time of the row's load time, pass
+    `repeat_horizon` (for example "7 days"): keys older than the watermark on
+    load time are then evicted, and rows older than the watermark are dropped.
     """
     rows = _source(spark, source_dir, file_pattern, max_files_per_trigger)
-    cleaned = pop.clean(rows.dropDuplicates([pop.VEHICLE_KEY, pop.LOAD_TIME]))
+    if repeat_horizon is None:
+        unique = rows.dropDuplicates([pop.VEHICLE_KEY, pop.LOAD_TIME])
+    else:
+        unique = (
+            rows.withColumn("__load_instant", utc_instant(pop.LOAD_TIME))
+            .withWatermark("__load_instant", repeat_horizon)
+            .dropDuplicatesWithinWatermark([pop.VEHICLE_KEY, pop.LOAD_TIME])
+            .drop("__load_instant")
+        )
+    cleaned = pop.clean(unique)
     run_available(cleaned.writeStream.format("parquet").option("path", table_path), checkpoint)
     return spark.read.schema(REGISTRATION_SCHEMA).parquet(table_path)
 

@@ -173,3 +173,19 @@ def test_watermarked_counts_drop_rows_later_than_the_limit(spark):
     assert got["2024-01-31"] == (1, True)
     assert got["2024-03-31"] == (2, True)
     assert "2024-06-30" not in got
+
+
+def test_ingest_with_a_repeat_horizon_keeps_each_row_once(spark):
+    base, src = fresh()
+    table, ck = base + "/table", base + "/ck"
+    drop_file(src, "p1.parquet", FILE_1, REGISTRATION_SCHEMA)
+    drop_file(src, "p2.parquet", FILE_2, REGISTRATION_SCHEMA)
+    stream_registrations.ingest_registrations(
+        spark, src, table, ck, max_files_per_trigger=1, repeat_horizon="400 days"
+    )
+    drop_file(src, "p3.parquet", FILE_3, REGISTRATION_SCHEMA)
+    out = stream_registrations.ingest_registrations(
+        spark, src, table, ck, max_files_per_trigger=1, repeat_horizon="400 days"
+    )
+    keys = [(r.dol_vehicle_id, r.loaded_at) for r in out.collect()]
+    assert len(keys) == len(set(keys)) == 6
