@@ -7,7 +7,7 @@ the table to the columns it needs, so the shuffle carries only those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evlens.functions.numeric import is_known
@@ -207,3 +207,25 @@ def utility_vehicles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("ev_type") == pop.BEV).alias("n_bev"),
         F.count_if(F.col("ev_type") == pop.PHEV).alias("n_phev"),
     )
+
+
+def vin_prefix_make_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each normalised make among the rows of its VIN prefix, largest first.
+
+    A VIN prefix belongs to one maker, so any make other than the prefix's
+    dominant one (rank above 1) is likely mis-keyed. Rows with a NULL or empty
+    make are skipped. The window runs over one row per (prefix, make).
+    """
+    rows = pop.raw(spark, data_dir).select(
+        "vin_prefix", normalized_label("make").alias("make_norm")
+    ).filter(F.col("make_norm").isNotNull())
+    counts = rows.groupBy("vin_prefix", "make_norm").agg(F.count(F.lit(1)).alias("n_rows"))
+    per_prefix = Window.partitionBy("vin_prefix")
+    ranked = Window.partitionBy("vin_prefix").orderBy(F.desc("n_rows"), F.asc("make_norm"))
+    return counts.select(
+        "vin_prefix",
+        "make_norm",
+        "n_rows",
+        (F.col("n_rows") / F.sum("n_rows").over(per_prefix)).alias("share"),
+        F.row_number().over(ranked).cast("int").alias("rank"),
+    )
