@@ -11,6 +11,7 @@ own earlier attempt instead of adding to it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,8 +66,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
         return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":  # no micro-batch has written yet
             return spark.createDataFrame([], schema)
         raise
 
