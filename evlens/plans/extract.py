@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evlens.sources.csv_extract import distinct_lines, parse_lines, quarantined_lines, typed_rows
 from evlens.sources.sinks import table_location, work_location, write_table
@@ -39,3 +40,21 @@ def ingest_registration_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid extract lines with the first reason they fail."""
     return load_extract(spark, data_dir)[1]
+
+
+# Rejection reasons of the extract parser, in the order they are checked.
+REASONS = ["unbalanced_quote", "field_count", "bad_number"]
+
+
+def extract_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract file: distinct data lines, lines loaded, and lines rejected for each reason.
+
+    Header and empty lines are not counted. A file with any rejected line
+    needs fixing and resending; the per-reason counts say what to fix.
+    """
+    parsed = parsed_extract(spark, data_dir)
+    return parsed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("reason").isNull()).alias("n_loaded"),
+        *[F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in REASONS],
+    )

@@ -108,3 +108,26 @@ def test_rerun_replaces_the_written_tables(spark, sf0001):
     for query in (clean_registrations, merge_registration_updates):
         first = query(spark, sf0001).count()
         assert query(spark, sf0001).count() == first
+
+
+def test_file_summary_matches_csv_module(spark, sf001):
+    from evlens.plans.extract import extract_file_summary
+
+    table = pq.read_table(os.path.join(sf001, "registration_csv_lines.parquet")).to_pylist()
+    seen, expected = set(), {}
+    for row in table:
+        key = (row["source_file"], row["line_no"])
+        if key in seen:
+            continue
+        seen.add(key)
+        outcome = expected_outcome(row["line_no"], row["line"])
+        if outcome is None:
+            continue
+        counts = expected.setdefault(row["source_file"], [0, 0, 0, 0, 0])
+        counts[0] += 1
+        if outcome[0] == "ok":
+            counts[1] += 1
+        else:
+            counts[2 + ["unbalanced_quote", "field_count", "bad_number"].index(outcome[1])] += 1
+    got = {r.source_file: list(r[1:]) for r in extract_file_summary(spark, sf001).collect()}
+    assert got == expected
