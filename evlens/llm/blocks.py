@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2048
 
 
 def block_bounds(df: DataFrame, key: str, rows: int = BLOCK_ROWS) -> list[float]:
