@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from evlens.llm.contamination import contaminated
 from evlens.llm.labels import fold, labelled_sample
 from evlens.llm.near import similar_documents
 from evlens.llm.repeats import remove_repeats
@@ -45,3 +46,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of similar texts and number of links of every document."""
     return similar_documents(_read(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the share of it that they hold."""
+    return contaminated(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
