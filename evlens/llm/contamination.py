@@ -5,9 +5,10 @@ marked places are hashed, so a replaced word at an unmarked place changes
 nothing. Hashes of benchmark and documents are joined. Around every hit the whole
 item is laid over the document, and the words that agree are counted.
 
-Everything is made of built-in functions. The documents are read once and not
-shuffled as long as the benchmark's seeds are small enough to be broadcast; their
-number is known before the join is planned.
+Everything is made of built-in functions. Only hashes take part in the join, and
+texts are read again for the documents with hits. The sides that are usually
+small, seeds and hits, are counted first: few rows are broadcast, so documents are
+not shuffled; more are joined by shuffling.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evlens.sources.sinks import checkpoint_dir
+
 # One marks a word that has to agree, zero one that is ignored.
-MASKS = ("111100101", "100111011")
+MASKS = ("11001101", "10100111")
 OVERLAP = 0.6
-BROADCAST_SEEDS = 1_000_000
+BROADCAST_ROWS = 200_000
 
 
 def words(text: Column) -> Column:
@@ -27,21 +30,24 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(blank, " "), "")
 
 
-def _seed(array: str, place: str, mask: int) -> str:
-    """SQL for the hash of the words that a mask marks from `place` on."""
-    marked = [i for i, sign in enumerate(MASKS[mask]) if sign == "1"]
-    return f"xxhash64({mask}, {', '.join(f'get({array}, {place} + {i})' for i in marked)})"
+def _seeds(df: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, _place, seed) for every place of every text and every mask. Only the key travels with the hashes."""
+    span = len(MASKS[0])
+    df = df.select(key, F.transform(words(F.col(text)), lambda w: F.xxhash64(w)).alias("_words"))
+    masked = []
+    for number, mask in enumerate(MASKS):
+        marked = ", ".join(f"_words[i + {place}]" for place, sign in enumerate(mask) if sign == "1")
+        masked.append(f"transform(sequence(0, size(_words) - {span}), i -> xxhash64({number}, {marked}))")
+    every = f"if(size(_words) < {span}, cast(array() as array<bigint>), concat({', '.join(masked)}))"
+    df = df.select(key, F.expr(every).alias("_seeds"))
+    # The outer form: for the plain one Spark first filters on the array's size, and so computes it again and again.
+    df = df.select(key, (F.size("_seeds") / len(MASKS)).cast("int").alias("_n"), F.posexplode_outer("_seeds").alias("_at", "seed"))
+    return df.select(key, (F.col("_at") % F.col("_n")).alias("_place"), "seed")
 
 
-def _with_seeds(df: DataFrame, array: str, place: str) -> DataFrame:
-    """One row per place and mask, with the hash as `seed`."""
-    span, n = len(MASKS[0]), len(MASKS)
-    df = df.where(F.size(array) >= span)
-    last = F.size(array) - span
-    df = df.withColumn("_turn", F.explode(F.sequence(F.lit(0), n * last + n - 1)))
-    df = df.withColumn(place, F.expr(f"_turn div {n}").cast("int"))
-    cases = " ".join(f"when {i} then {_seed(array, place, i)}" for i in range(n))
-    return df.withColumn("seed", F.expr(f"case _turn % {n} {cases} end")).drop("_turn")
+def _if_small(df: DataFrame) -> DataFrame:
+    """Mark `df` for broadcast if it has few rows; a larger one is joined by shuffling."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def contaminated(
@@ -59,26 +65,25 @@ def contaminated(
     same order and at the same distances; the best place counts and `position` is
     its first word there, from 0. Letter case is ignored.
 
-    Items and documents shorter than a mask, nine words, are never reported: so few
+    Items and documents shorter than a mask, eight words, are never reported: so few
     words meet by chance. Null texts have no words. Repeated rows and items
     with the same id are reported once. Other columns are not read.
     """
-    span = len(MASKS[0])
-    items = benchmark.select(F.col(item_key).alias("_item"), words(F.col(item_text)).alias("_item_words")).distinct()
-    seeds = _with_seeds(items, "_item_words", "_item_place")
-    n_seeds = items.agg(F.sum(F.greatest(F.size("_item_words") - span + 1, F.lit(0)))).first()[0] or 0
-    if n_seeds * len(MASKS) <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
-    texts = docs.select(F.col(key).alias("_doc"), words(F.col(text)).alias("_words"))
-    hits = _with_seeds(texts, "_words", "_place").join(seeds, "seed")
-    offset = F.col("_place") - F.col("_item_place")
+    checkpoint_dir(docs.sparkSession)
+    items = benchmark.select(F.col(item_key).alias("_item"), F.col(item_text).alias("_item_text")).distinct()
+    texts = docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text"))
+    seeds = _seeds(items, "_item", "_item_text").withColumnRenamed("_place", "_item_place")
+    hits = _seeds(texts, "_doc", "_text").join(_if_small(seeds), "seed")
+    hits = hits.select("_doc", "_item", (F.col("_place") - F.col("_item_place")).alias("_offset")).distinct().checkpoint()
+
+    laid = texts.join(_if_small(hits), texts["_doc"].eqNullSafe(hits["_doc"])).drop(hits["_doc"])
+    laid = laid.join(_if_small(items.withColumnRenamed("_item", "_i")), F.col("_item").eqNullSafe(F.col("_i")))
+    laid = laid.select("_doc", "_item", "_offset", words(F.col("_text")).alias("_words"), words(F.col("_item_text")).alias("_item_words"))
     agreeing = F.expr(
-        "size(filter(sequence(0, size(_item_words) - 1), "
-        "i -> _offset + i >= 0 and get(_words, _offset + i) = _item_words[i]))"
-    )
-    hits = hits.withColumn("_offset", offset).select(
-        "_doc", "_item", "_offset", F.size("_item_words").alias("_n"), agreeing.alias("_matched")
+        "size(filter(zip_with(slice(_words, greatest(_offset, 0) + 1, size(_item_words)), "
+        "slice(_item_words, greatest(-_offset, 0) + 1, size(_item_words)), (a, b) -> a = b), same -> same))"
     )
+    hits = laid.select("_doc", "_item", "_offset", F.size("_item_words").alias("_n"), agreeing.alias("_matched"))
     share = F.col("_matched") / F.col("_n")
     best = hits.where(share >= overlap).groupBy("_doc", "_item").agg(
         F.max(F.struct(share.alias("overlap"), (-F.col("_offset")).alias("place"), "_n", "_matched")).alias("b")

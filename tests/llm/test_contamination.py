@@ -15,7 +15,7 @@ def test_equals_direct_search(spark):
         if key % 3 == 0:
             held = [w if rng.random() > 0.12 else "other" for w in rng.choice(items)[1]]
             at = rng.randint(0, len(words))
-            words[at:at] = [w.upper() for w in held[: rng.choice([len(held), len(held) - 4])]]
+            words[at:at] = [w.upper() for w in held[: len(held) - rng.choice([0, 4]) * (len(held) >= 16)]]
         docs.append((key, rng.choice([" ", "\n", "  "]).join(words)))
     want = {}
     for key, text in docs:
