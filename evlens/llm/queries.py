@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from evlens.llm.contamination import contaminated
 from evlens.llm.labels import fold, labelled_sample
 from evlens.llm.near import similar_documents
+from evlens.llm.pieces import decode, encode
 from evlens.llm.repeats import remove_repeats
 from evlens.llm.toxicity import fit_toxicity, toxicity
 from evlens.sources.tables import table_path
@@ -51,3 +53,16 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the share of it that they hold."""
     return contaminated(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def piece_model() -> str:
+    """The byte-pair model file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the pieces of every document, and whether they decode to the very same text."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("ids", encode(F.col("text"), piece_model()))
+    same = decode(F.col("ids"), piece_model()).eqNullSafe(F.col("text"))
+    return docs.select("doc_id", "ids", F.size("ids").alias("n_ids"), same.alias("round_trip"))
