@@ -142,33 +142,41 @@ def fit_toxicity(sample: DataFrame, rounds: int = 3, epochs: int = 5, seed: int
         return ToxicityModel(table, 0.0, 1.0, 8.0 if labels.sum() else -8.0)
     importance = weights(labels, rows.sample_share.to_numpy(np.float64))
     rng = np.random.default_rng(seed)
-    letters = _letters(large_strings(pa.array(rows.sample_text, pa.large_string())))
-    bags, starts = _bags(letters)
-    owner = np.repeat(np.arange(len(labels)), np.diff(letters.first))
+    # Slices keep the driver's memory low; of all passages only the n-gram numbers are held at once.
+    texts = pa.record_batch([large_strings(pa.array(rows.sample_text, pa.large_string()))], names=["text"])
+    letters = [_letters(part.column(0)) for part in text_slices(texts, 0)]
+    bags, sizes = zip(*((b, np.diff(s)) for b, s in map(_bags, letters)))
+    bags, starts = np.concatenate(bags), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
+    first = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(x.first) for x in letters]))))
+    owner = np.repeat(np.arange(len(labels)), np.diff(first))
+
+    def judge(logits: np.ndarray, bias: float) -> list[np.ndarray]:
+        return [np.concatenate(parts) for parts in zip(*(_worst(x, logits, bias) for x in letters))]
+
     kept_out = rng.random(len(labels)) < 0.2
     if len(np.unique(labels[kept_out])) < 2:
         kept_out[:] = False
 
     texts_with = np.zeros((2, 1 << BUCKET_BITS))
-    edges = starts[letters.first]
+    edges = starts[first]
     for i in np.flatnonzero(~kept_out):
         texts_with[labels[i], np.unique(bags[edges[i] : edges[i + 1]])] += 1
     # How far each n-gram is over-represented in toxic texts, in standard deviations.
     usual = texts_with.sum(0) * labels[~kept_out].mean()
     first_guess = ((texts_with[1] - usual) / np.sqrt(usual + 1)).astype(np.float32)
 
-    each, _ = _worst(letters, first_guess, 0.0)
+    each, _ = judge(first_guess, 0.0)
     vectors = rng.uniform(-1, 1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     vectors[:, 0] = first_guess
     output = np.zeros((DIMENSIONS, 2), np.float32)
     output[0] = -0.5, 0.5
     state = (vectors, output, np.zeros(2, np.float32))
-    learnt = np.flatnonzero(np.diff(letters.first) > 0)
+    learnt = np.flatnonzero(np.diff(first) > 0)
     learnt = learnt[~kept_out[learnt]]
     others = np.flatnonzero(~kept_out[owner] & (labels[owner] == 0))
     for _ in range(rounds):
         order = np.lexsort((each, owner))
-        worst = order[letters.first[learnt + 1] - 1]
+        worst = order[first[learnt + 1] - 1]
         plain = rng.choice(others, min(len(others), 4 * len(learnt)), replace=False)
         chosen = np.concatenate([worst, plain])
         targets = np.concatenate([labels[learnt], np.zeros(len(plain), np.int64)])
@@ -177,7 +185,7 @@ def fit_toxicity(sample: DataFrame, rounds: int = 3, epochs: int = 5, seed: int
         table = (vectors @ (state[1][:, 1] - state[1][:, 0])).astype(np.float32)
         table[texts_with.sum(0) == 0] = 0
         bias = float(state[2][1] - state[2][0])
-        each, whole = _worst(letters, table, bias)
+        each, whole = judge(table, bias)
     judged = kept_out if kept_out.any() else ~kept_out
     return ToxicityModel(table, bias, *_calibrate(whole[judged], labels[judged], importance[judged]))
 
