@@ -26,7 +26,7 @@ from evlens.llm.arrays import large_strings, run_hashes, text_slices
 
 MARK = "▁"
 NEVER = float("inf")
-KEPT_WORDS = 200_000
+KEPT_WORDS = 80_000
 
 
 class Vocabulary(NamedTuple):
@@ -82,7 +82,7 @@ def _encoder(vocabulary: Vocabulary):
     ids, ranks, parts, byte_ids = vocabulary.ids, vocabulary.ranks, vocabulary.parts, vocabulary.byte_ids
     longest = max(map(len, parts), default=1)
 
-    @lru_cache(1 << 18)
+    @lru_cache(1 << 16)
     def apart(a: str, b: str) -> bool:
         """Whether merging by rank never joins anything across the border of two pieces."""
         left, right = _spine(a, parts, 1), _spine(b, parts, 0)
