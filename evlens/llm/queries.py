@@ -14,6 +14,7 @@ from evlens.llm.contamination import contaminated
 from evlens.llm.labels import fold, labelled_sample
 from evlens.llm.near import similar_documents
 from evlens.llm.pieces import decode, encode
+from evlens.llm.quality import fit_quality, quality, word_vectors
 from evlens.llm.repeats import remove_repeats
 from evlens.llm.toxicity import fit_toxicity, toxicity
 from evlens.sources.tables import table_path
@@ -66,3 +67,12 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("ids", encode(F.col("text"), piece_model()))
     same = decode(F.col("ids"), piece_model()).eqNullSafe(F.col("text"))
     return docs.select("doc_id", "ids", F.size("ids").alias("n_ids"), same.alias("round_trip"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; labels of the held-out fifth are never learnt from."""
+    docs = _read(spark, data_dir, "documents")
+    labels = _read(spark, data_dir, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    model = fit_quality(word_vectors(docs), labelled_sample(docs, labels, "quality"))
+    scored = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
