@@ -56,3 +56,11 @@ def safe_pearson(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
     """Pearson r from co-moment sums; NULL when fewer than two rows or a column is constant."""
     denom = F.sqrt(sxx * syy)
     return F.when((n >= F.lit(2)) & (denom > F.lit(0.0)), sxy / denom)
+
+
+def microseconds_between(start: Column, end: Column) -> Column:
+    """Microseconds from one time-zone-free timestamp to another, whatever the session's time zone."""
+    gap = end - start
+    seconds = F.date_part(F.lit("DAY"), gap).cast("bigint") * 86_400 + F.date_part(F.lit("HOUR"), gap) * 3_600
+    seconds = seconds + F.date_part(F.lit("MINUTE"), gap) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), gap) * 1_000_000).cast("bigint")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # A location that holds a map point: 'POINT (' longitude, one space, latitude ')'.
-POINT_PATTERN = r"^POINT \((-?[0-9]+(?:\.[0-9]+)?) (-?[0-9]+(?:\.[0-9]+)?)\)$"
+POINT_PATTERN = r"^POINT \((-?[0-9]+(?:\.[0-9]+)?) (-?[0-9]+(?:\.[0-9]+)?)\)\z"
 
 # Five digits, optionally followed by a hyphen and four digits (ZIP+4).
-POSTAL_CODE_PATTERN = r"^[0-9]{5}(-[0-9]{4})?$"
+POSTAL_CODE_PATTERN = r"^[0-9]{5}(-[0-9]{4})?\z"
 
 
 def col(c: ColumnOrName) -> Column:

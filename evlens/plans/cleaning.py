@@ -78,7 +78,7 @@ def validation_rules() -> dict:
         "bad_postal_code": F.col("postal_code").isNotNull()
         & ~F.col("postal_code").rlike(POSTAL_CODE_PATTERN),
         "unknown_ev_type": ~F.col("ev_type").isin(pop.BEV, pop.PHEV),
-        "bad_state": ~F.col("state").rlike("^[A-Z]{2}$"),
+        "bad_state": ~F.col("state").rlike(r"^[A-Z]{2}\z"),
     }
 
 

@@ -47,9 +47,7 @@ EXTRACT_COLUMNS = [
 
 N_FIELDS = len(EXTRACT_COLUMNS)
 
-# A comma is a separator when an even number of quotes follows it to the end.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 TYPED_COLUMNS = ["source_file", "line_no"] + [name for name, _ in EXTRACT_COLUMNS]
 QUARANTINE_COLUMNS = ["source_file", "line_no", "line", "reason"]
@@ -60,6 +58,17 @@ def _clean_text(line: Column) -> Column:
     return F.regexp_replace(no_bom, "\r\\z", "")
 
 
+def _split_fields(line: Column) -> Column:
+    """The line's fields, quotes included, in time linear in its length.
+
+    Cut at every quote, only the pieces with an even number of quotes before them
+    lie outside quoted fields. Their commas become line feeds, which a line never
+    holds, and the line is split there.
+    """
+    pieces = F.transform(F.split(line, '"'), lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\n")).otherwise(p))
+    return F.split(F.array_join(pieces, '"'), "\n")
+
+
 def _unquote(field: Column) -> Column:
     quoted = field.rlike(r'(?s)^".*"$') & (F.length(field) >= 2)
     inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
@@ -78,7 +87,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         (F.col("line_no") != F.lit(1)) & (F.col("__text") != F.lit(""))
     )
     n_quotes = F.length("__text") - F.length(F.regexp_replace("__text", '"', ""))
-    fields = F.split(F.col("__text"), SEPARATOR, -1)
+    fields = _split_fields(F.col("__text"))
     parsed = body.withColumn("__fields", fields).withColumn(
         "__values", F.transform("__fields", _unquote)
     )

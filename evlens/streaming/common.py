@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from evlens.functions.numeric import microseconds_between
 from evlens.sources.sinks import table_location
 
 BATCH_COLUMN = "batch_id"
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def file_stream(
@@ -29,17 +31,19 @@ def file_stream(
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in `source_dir` (optionally only names matching `file_pattern`).
+    """Parquet files arriving in `source_dir`, or in its entries whose names match `file_pattern`.
 
-    Files are taken in arrival order; `max_files_per_trigger` bounds each
-    micro-batch.
+    An entry may be one file or a folder of part files: a pattern finds both,
+    while a plain path to a single file is refused as a stream source. Files are
+    taken in arrival order; `max_files_per_trigger` bounds each micro-batch.
     """
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
+    if not file_pattern:
+        return reader.parquet(source_dir)
+    if not any(c in file_pattern for c in "*?[{"):
+        file_pattern = f"{file_pattern[:-1]}[{file_pattern[-1]}]"
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_pattern}")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -79,8 +83,7 @@ def utc_instant(ts_ntz: str | Column) -> Column:
     since the epoch keeps the conversion independent of the session time zone.
     """
     c = F.col(ts_ntz) if isinstance(ts_ntz, str) else ts_ntz
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(microseconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c))
 
 
 def utc_date(instant: str | Column) -> Column:
