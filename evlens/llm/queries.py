@@ -12,11 +12,14 @@ from pyspark.sql import types as T
 
 from evlens.llm.contamination import contaminated
 from evlens.llm.labels import fold, labelled_sample
+from evlens.llm.language_model import score_texts
 from evlens.llm.near import similar_documents
+from evlens.llm.pages import extract
 from evlens.llm.pieces import decode, encode
 from evlens.llm.quality import fit_quality, quality, word_vectors
 from evlens.llm.repeats import remove_repeats
 from evlens.llm.toxicity import fit_toxicity, toxicity
+from evlens.sources.sinks import checkpoint_dir
 from evlens.sources.tables import table_path
 
 
@@ -76,3 +79,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality(word_vectors(docs), labelled_sample(docs, labels, "quality"))
     scored = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), quality(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    checkpoint_dir(spark)
+    pages = extract(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the documents is never learnt from."""
+    scores = score_texts(_read(spark, data_dir, "documents"), fold(F.col("doc_id"), 5) != 1)
+    held_out = (fold(F.col("doc_id"), 5) == 1).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
