@@ -131,6 +131,18 @@ def build_filter(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, int]:
     return out.reshape(-1), stretches
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """All tokens from some count on, FREQUENT_WORDS at most. Only a histogram decides, so nothing is sorted."""
+    step = F.floor(F.log2(F.col("c").cast("double")) * 16)
+    least, room = None, FREQUENT_WORDS
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.step
+    return counts.where(F.lit(False) if least is None else step >= least)
+
+
 def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) of every row, learning from those where `learnt` holds.
 
@@ -152,7 +164,7 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
 
     counts = training.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("c")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("c"), "token").limit(FREQUENT_WORDS).toPandas().sort_values("token")
+    frequent = _most_frequent(counts).toPandas().sort_values("token")
     filled, stretches = build_filter(training)
     shared = spark.sparkContext.broadcast((frequent.token.to_numpy(np.int64), frequent.c.to_numpy(np.int64), filled))
     floor = total + 0.5 * (distinct + 1)
