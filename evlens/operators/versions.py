@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evlens.sources.sinks import write_table
+from evlens.sources.sinks import new_version, write_table
 
 from evlens.operators.cleaning import _q
 
@@ -140,7 +140,7 @@ def with_neighbor(
 
     Order is (key, order_cols); a key's first row has no previous row and its
     last no next row (NULLs). `order_cols` should make rows of a key unique.
-    Positions are written once to `work_path` (a shared folder) so that both
+    Positions are written once below `work_path` (a shared folder) so that both
     sides of the join see the same numbering, and the lineage is cut there.
     """
     if direction not in ("prev", "next"):
@@ -151,7 +151,7 @@ def with_neighbor(
     if distinct:
         ranged = ranged.dropDuplicates(cols)
     ranged = ranged.sortWithinPartitions(*order)
-    stored = write_table(ranged.withColumn("__rid", F.monotonically_increasing_id()), work_path)
+    stored = write_table(ranged.withColumn("__rid", F.monotonically_increasing_id()), new_version(work_path))
     mask = (1 << POSITION_BITS) - 1
     rid = F.col("__rid")
     positioned = stored.withColumn("__part", F.shiftright(rid, POSITION_BITS)).withColumn(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evlens.operators.versions import apply_changes, change_history as history_of
 from evlens.plans import populations as pop
-from evlens.sources.sinks import table_location, work_location, write_table
+from evlens.sources.sinks import publish_table, remove_work, table_location, work_location
 from evlens.sources.tables import VEHICLE_ATTRIBUTES, read_updates
 
 MERGED_COLUMNS = [pop.VEHICLE_KEY, *VEHICLE_ATTRIBUTES, "last_change_id", "last_changed_at"]
@@ -30,7 +30,7 @@ def merge_registration_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     another shuffle.
     """
     merged = merged_registrations(spark, data_dir)
-    return write_table(
+    return publish_table(
         merged.sortWithinPartitions(pop.VEHICLE_KEY),
         table_location(spark, data_dir, "merged_registrations"),
     )
@@ -38,7 +38,9 @@ def merge_registration_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each change's validity interval per vehicle."""
-    hist = history_of(
-        read_updates(spark, data_dir), pop.VEHICLE_KEY, work_location(spark, data_dir, "change_order")
+    work = work_location(spark, data_dir, "change_order")
+    history = publish_table(
+        history_of(read_updates(spark, data_dir), pop.VEHICLE_KEY, work), table_location(spark, data_dir, "change_history")
     )
-    return write_table(hist, table_location(spark, data_dir, "change_history"))
+    remove_work(spark, work)
+    return history

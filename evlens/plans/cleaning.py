@@ -15,7 +15,7 @@ from evlens.operators import cleaning
 from evlens.operators.charts import value_counts_by_key
 from evlens.operators.quality import rule_violations
 from evlens.plans import populations as pop
-from evlens.sources.sinks import table_location, write_table
+from evlens.sources.sinks import publish_table, table_location
 
 LOCATION_COLUMNS = [
     "county",
@@ -33,7 +33,7 @@ def clean_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     Every row is kept, repeats included; rerunning replaces the table.
     """
     cleaned = pop.clean(pop.raw(spark, data_dir))
-    return write_table(cleaned, table_location(spark, data_dir, "clean_registrations"))
+    return publish_table(cleaned, table_location(spark, data_dir, "clean_registrations"))
 
 
 def impute_missing_make(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def registration_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = rule_violations(
         pop.raw(spark, data_dir), validation_rules(), [pop.VEHICLE_KEY, pop.LOAD_TIME]
     )
-    return write_table(flagged, table_location(spark, data_dir, "registration_violations"))
+    return publish_table(flagged, table_location(spark, data_dir, "registration_violations"))
 
 
 # A stored range of exactly 999 miles is a placeholder of the publisher, not a measurement.

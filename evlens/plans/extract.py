@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evlens.sources.csv_extract import distinct_lines, parse_lines, quarantined_lines, typed_rows
-from evlens.sources.sinks import table_location, work_location, write_table
+from evlens.sources.sinks import publish_table, remove_work, table_location, work_location, write_table
 from evlens.sources.tables import read_csv_lines
 
 
@@ -22,13 +22,13 @@ def load_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     stored copy, so the lines are read and parsed a single time. A rerun
     replaces both tables.
     """
-    parsed = write_table(
-        parsed_extract(spark, data_dir), work_location(spark, data_dir, "extract_parsed")
-    )
-    typed = write_table(typed_rows(parsed), table_location(spark, data_dir, "extract_registrations"))
-    bad = write_table(
+    work = work_location(spark, data_dir, "extract_parsed")
+    parsed = write_table(parsed_extract(spark, data_dir), work)
+    typed = publish_table(typed_rows(parsed), table_location(spark, data_dir, "extract_registrations"))
+    bad = publish_table(
         quarantined_lines(parsed), table_location(spark, data_dir, "extract_quarantine")
     )
+    remove_work(spark, work)
     return typed, bad
 
 

@@ -17,9 +17,13 @@ BASE_FEATURES = [pop.RANGE, pop.YEAR]
 FOREST_FEATURES = ["log_range", pop.YEAR]
 ENGINEERED_FEATURES = ["interaction", pop.YEAR, "year_squared", "month"]
 
+# Stored columns that the features and the label are made of.
+MODEL_COLUMNS = [pop.RANGE, pop.YEAR, pop.EVENT_TIME, pop.PRICE]
 
-def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pop.modelling(pop.raw(spark, data_dir))
+
+def modelling_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The modelling rows with their key and `columns`."""
+    return pop.modelling(pop.raw(spark, data_dir), *KEY, *columns)
 
 
 def with_model_features(df: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def with_model_features(df: DataFrame) -> DataFrame:
 
 def log_range_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """ln(1 + range) per modelling row."""
-    return features.log_feature(modelling_rows(spark, data_dir), pop.RANGE, "log_range").select(
+    return features.log_feature(modelling_rows(spark, data_dir, pop.RANGE), pop.RANGE, "log_range").select(
         *KEY, "log_range"
     )
 
@@ -44,26 +48,26 @@ def log_range_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 def interaction_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """model year * range per modelling row, in doubles."""
     return features.interaction_term(
-        modelling_rows(spark, data_dir), pop.YEAR, pop.RANGE, "interaction"
+        modelling_rows(spark, data_dir, pop.YEAR, pop.RANGE), pop.YEAR, pop.RANGE, "interaction"
     ).select(*KEY, "interaction")
 
 
 def month_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar month of the registration time per modelling row."""
-    return features.month_feature(modelling_rows(spark, data_dir), pop.EVENT_TIME, "month").select(
+    return features.month_feature(modelling_rows(spark, data_dir, pop.EVENT_TIME), pop.EVENT_TIME, "month").select(
         *KEY, "month"
     )
 
 
 def polynomial_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """[year, year^2] per modelling row."""
-    rows = modelling_rows(spark, data_dir).select(*KEY, F.col(pop.YEAR).cast("double").alias("y"))
+    rows = modelling_rows(spark, data_dir, pop.YEAR).select(*KEY, F.col(pop.YEAR).cast("double").alias("y"))
     return features.polynomial_features(rows, ["y"], "year_poly", degree=2).select(*KEY, "year_poly")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base and engineered feature vectors and the label per modelling row."""
-    rows = with_model_features(modelling_rows(spark, data_dir))
+    rows = with_model_features(modelling_rows(spark, data_dir, *MODEL_COLUMNS))
     base = features.assemble_features(rows, BASE_FEATURES, "features")
     both = features.assemble_features(base, ENGINEERED_FEATURES, "engineered")
     both = features.as_array(features.as_array(both, "features"), "engineered")

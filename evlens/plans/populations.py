@@ -70,9 +70,16 @@ def complete(df: DataFrame) -> DataFrame:
     return df.filter(complete_condition())
 
 
-def modelling(df: DataFrame) -> DataFrame:
-    """Complete rows, each distinct row once: the input of every price model."""
-    return drop_duplicates(complete(df))
+def modelling(df: DataFrame, *columns: str) -> DataFrame:
+    """Complete rows, each distinct row once: the input of every price model.
+
+    Rows with one vehicle id and load time are copies of each other. With
+    `columns`, only these and the two are kept, so only they are shuffled.
+    """
+    rows = complete(df)
+    if columns:
+        rows = rows.select(*dict.fromkeys([VEHICLE_KEY, LOAD_TIME, *columns]))
+    return drop_duplicates(rows)
 
 
 def current(df: DataFrame, versions_name: str | None = None) -> DataFrame:

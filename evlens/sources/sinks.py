@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_SETTING = "evlens.output.dir"
 
@@ -63,20 +65,44 @@ def work_location(spark: SparkSession, data_dir: str, name: str) -> str:
     return table_location(spark, data_dir, f"work/{name}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: list[str] | None = None,
-    mode: str = "overwrite",
-) -> DataFrame:
-    """Write `df` as Parquet at `path` and return the table read back.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as Parquet to the new folder `path` and return the table read back.
 
-    Overwrite is the default, so rerunning a job replaces its output instead of
-    appending to it. Reading the written files back cuts the lineage: later
-    steps start from the stored table instead of recomputing the plan.
+    Reading the written files back cuts the lineage: later steps start from the
+    stored table instead of recomputing the plan.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_work(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that this run wrote and no longer needs."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def new_version(path: str) -> str:
+    """A fresh folder inside `path`; later ones have greater names."""
+    return f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as the new current version of the output table at `path` and return that version.
+
+    A rerun replaces the output instead of appending to it, yet results of
+    earlier runs stay readable: each version has a folder of its own, and a row
+    naming it is added to the `versions` table beside it only once it is
+    complete. A run that stops half-way leaves the old version current. Old
+    versions are left to the retention rules of the storage.
+    """
+    folder = new_version(path)
+    table = write_table(df, folder)
+    named = df.sparkSession.createDataFrame([(folder.rsplit("/", 1)[1],)], "version string")
+    named.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return table
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the output table at `path`."""
+    version = spark.read.parquet(f"{path}/versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path}/{version}")

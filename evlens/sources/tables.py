@@ -63,12 +63,33 @@ CSV_LINE_SCHEMA = T.StructType(
     ]
 )
 
+COMBUSTION_SCHEMA = T.StructType(
+    [
+        T.StructField("dol_vehicle_id", T.LongType()),
+        T.StructField("county", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("postal_code", T.StringType()),
+        T.StructField("model_year", T.IntegerType()),
+        T.StructField("make", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("fuel_type", T.StringType()),
+        T.StructField("base_msrp", T.IntegerType()),
+        T.StructField("legislative_district", T.IntegerType()),
+        T.StructField("census_tract", T.LongType()),
+        T.StructField("registered_at", T.TimestampNTZType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]
+)
+
 REGISTRATIONS = "ev_registrations"
+COMBUSTION = "combustion_registrations"
 UPDATES = "registration_updates"
 CSV_LINES = "registration_csv_lines"
 
 SCHEMAS = {
     REGISTRATIONS: REGISTRATION_SCHEMA,
+    COMBUSTION: COMBUSTION_SCHEMA,
     UPDATES: UPDATE_SCHEMA,
     CSV_LINES: CSV_LINE_SCHEMA,
 }
@@ -105,6 +126,10 @@ def read_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REGISTRATIONS)
 
 
+def read_combustion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, COMBUSTION)
+
+
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, UPDATES)
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from evlens.operators.versions import apply_changes, normalized_op
 from evlens.plans import populations as pop
-from evlens.sources.sinks import write_table
+from evlens.sources.sinks import publish_table
 from evlens.sources.tables import UPDATE_SCHEMA, UPDATES, VEHICLE_ATTRIBUTES, read_registrations
 from evlens.streaming.common import batch_writer, file_stream, read_batches, run_available, stream_paths
 
@@ -53,7 +53,7 @@ def apply_update_stream(
         winners.writeStream.outputMode("update").foreachBatch(batch_writer(log_path)), checkpoint
     )
     merged = merged_view(spark, base, log_path)
-    return write_table(merged.sortWithinPartitions(pop.VEHICLE_KEY), table_path)
+    return publish_table(merged.sortWithinPartitions(pop.VEHICLE_KEY), table_path)
 
 
 def merged_view(spark: SparkSession, base: DataFrame, log_path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ev_registrations", "registration_updates", "registration_csv_lines")
+TABLES = ("ev_registrations", "combustion_registrations", "registration_updates", "registration_csv_lines")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -106,8 +106,23 @@ def test_rerun_replaces_the_written_tables(spark, sf0001):
     typed2, bad2 = load_extract(spark, sf0001)
     assert (typed2.count(), bad2.count()) == (n_typed, n_bad)
     for query in (clean_registrations, merge_registration_updates):
-        first = query(spark, sf0001).count()
-        assert query(spark, sf0001).count() == first
+        first = query(spark, sf0001)
+        n = first.count()
+        assert query(spark, sf0001).count() == n
+        assert first.count() == n
+    assert (typed1.count(), bad1.count()) == (n_typed, n_bad)
+
+
+def test_unfinished_write_leaves_the_old_version_current(spark, tmp_path):
+    from evlens.sources.sinks import publish_table, read_published
+
+    path = str(tmp_path / "t")
+    publish_table(spark.range(3), path)
+    with pytest.raises(Exception):
+        publish_table(spark.range(5).selectExpr("assert_true(id < 4) AS a", "id"), path)
+    assert read_published(spark, path).count() == 3
+    publish_table(spark.range(4), path)
+    assert read_published(spark, path).count() == 4
 
 
 def test_file_summary_matches_csv_module(spark, sf001):

@@ -52,3 +52,10 @@ def test_neighbors_use_no_window_over_the_key(spark, sf001):
     window_specs = re.findall(r"windowspecdefinition\(([^)]*)", text)
     assert all("dol_vehicle_id" not in spec for spec in window_specs)
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_feature_queries_shuffle_only_the_columns_they_return(spark, sf0001):
+    from evlens.plans.features import log_range_feature
+
+    plan = log_range_feature(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [dol_vehicle_id" in plan and "vehicle_location" not in plan.split("Relation")[0]
