@@ -1,7 +1,8 @@
 """Encoding and decoding with a SentencePiece byte-pair vocabulary.
 
 A text is cut into marked words, each with the blanks before it as marks, and no
-piece crosses from one into the next. The distinct marked words of a batch are
+piece crosses from one into the next; it is also cut between any two letters that
+never stand side by side in a piece. The distinct marked words of a batch are
 sorted, which lays them out as a trie walked depth first: a word keeps the forward
 states of the letters that it shares with the word before it.
 
@@ -13,6 +14,8 @@ one such last piece. The ids are those that the sentencepiece library gives.
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -26,7 +29,8 @@ from evlens.llm.arrays import large_strings, run_hashes, text_slices
 
 MARK = "▁"
 NEVER = float("inf")
-KEPT_WORDS = 80_000
+KEPT_WORDS = 150_000
+KEPT_PAIRS = 1 << 17
 
 
 class Vocabulary(NamedTuple):
@@ -69,67 +73,93 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(ids, ranks, parts, byte_ids, texts, prefix)
 
 
-def _spine(piece: str, parts: dict, side: int) -> list[str]:
-    """The piece, its part at one end, that part's part, down to a letter; smallest first."""
-    found = [piece]
-    while len(found[-1]) > 1:
-        found.append(parts[found[-1]][side])
-    return found[::-1]
+def _neighbours(parts: dict[str, tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every letter, 0 for those in no merged piece, and which two numbers stand side by side in a piece."""
+    letters = sorted({c for piece in parts for c in piece})
+    numbers = np.zeros(0x110000, np.uint16)
+    numbers[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+    joined = np.zeros((len(letters) + 1, len(letters) + 1), bool)
+    for piece in parts:
+        at = numbers[[ord(c) for c in piece]]
+        joined[at[:-1], at[1:]] = True
+    return numbers, joined
 
 
 def _encoder(vocabulary: Vocabulary):
-    """A function from sorted marked words to their ids."""
+    """A function from sorted marked words to their ids, as the bytes of 32-bit integers."""
     ids, ranks, parts, byte_ids = vocabulary.ids, vocabulary.ranks, vocabulary.parts, vocabulary.byte_ids
-    longest = max(map(len, parts), default=1)
 
-    @lru_cache(1 << 16)
+    def spine(piece: str, side: int) -> list[tuple[str, float]]:
+        """The letter at one end of the piece, the merges that it went through, and the rank of the merge after each."""
+        found, rank = [], NEVER
+        while len(piece) > 1:
+            found.append((piece, rank))
+            rank, piece = ranks[piece], parts[piece][side]
+        return [*found, (piece, rank)][::-1]
+
+    ends_with = lru_cache(None)(lambda piece: spine(piece, 1))
+    starts_with = lru_cache(None)(lambda piece: spine(piece, 0))
+
+    @lru_cache(KEPT_PAIRS)
     def apart(a: str, b: str) -> bool:
         """Whether merging by rank never joins anything across the border of two pieces."""
-        left, right = _spine(a, parts, 1), _spine(b, parts, 0)
-        i = j = 0
+        lefts, rights = iter(ends_with(a)), iter(starts_with(b))
+        left, grows_left = next(lefts)
+        right, grows_right = next(rights)
         while True:
-            grows_left = ranks[left[i + 1]] if i + 1 < len(left) else NEVER
-            grows_right = ranks[right[j + 1]] if j + 1 < len(right) else NEVER
-            across = ranks.get(left[i] + right[j], NEVER)
+            across = ranks.get(left + right, NEVER)
             if across < grows_left and across <= grows_right:
                 return False
             if grows_left == grows_right == NEVER:
                 return True
             if grows_left <= grows_right:
-                i += 1
+                left, grows_left = next(lefts)
             else:
-                j += 1
-
-    def encode(words: list[str]) -> list[list[int]]:
-        out, last, before = [], [""], ""
-        for word in words:
-            shared = 0
-            for x, y in zip(word, before):
-                if x != y:
-                    break
-                shared += 1
+                right, grows_right = next(rights)
+
+    code = {piece: array("i", [i]).tobytes() for piece, i in ids.items()}
+
+    def spelt(piece: str) -> bytes:
+        """The piece by its letters, and those that the vocabulary lacks by their bytes."""
+        return b"".join(code[c] if c in code else array("i", [byte_ids[b] for b in c.encode()]).tobytes() for c in piece)
+
+    def encode(words: list[str]) -> list[bytes]:
+        out, last = [], [""]
+        for word, shared in zip(words, _shared(words)):
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                start = end - 1
+                piece = word[start]
+                if start and not apart(last[start], piece):
+                    start -= 1
                     piece = word[start:end]
-                    if (end - start == 1 or piece in parts) and (not start or apart(last[start], piece)):
-                        last.append(piece)
-                        break
+                    while start and not (piece in parts and apart(last[start], piece)):
+                        start -= 1
+                        piece = word[start:end]
+                last.append(piece)
             end, found = len(word), []
             while end:
                 piece = last[end]
-                found.append(piece)
+                found.append(code[piece] if piece in code else spelt(piece))
                 end -= len(piece)
-            before = word
-            known = [ids.get(piece) for piece in reversed(found)]
-            if None in known:
-                known = [i for p in reversed(found) for i in ([ids[p]] if p in ids else [byte_ids[b] for b in p.encode()])]
-            out.append(known)
+            found.reverse()
+            out.append(b"".join(found))
         return out
 
     return encode
 
 
+def _shared(words: list[str], most: int = 16) -> list[int]:
+    """How many letters each word shares with the one before it, counted up to `most`."""
+    if not words:
+        return []
+    letters = np.array(words, f"U{most}").view(np.uint32).reshape(-1, most)
+    differ = np.ones((len(words), most + 1), bool)
+    differ[1:, :most] = letters[1:] != letters[:-1]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    return np.minimum(differ.argmax(1), np.minimum(lengths, np.roll(lengths, 1))).tolist()
+
+
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of runs given by start and size."""
     before = np.cumsum(sizes) - sizes
@@ -145,39 +175,39 @@ def encode(text: Column, path: str) -> Column:
     shared = SparkSession.getActiveSession().sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def to_ids(texts: pa.Array) -> pa.Array:
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
         find = _encoder(known)
-        joins = np.zeros(0x110000, bool)
-        joins[[ord(c) for piece in known.parts for c in piece]] = True
-        cache: dict[str, list[int]] = {}
-        values, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for part in text_slices(pa.record_batch([large_strings(texts)], names=["text"]), 0):
-            marked = [(MARK if known.prefix and t else "") + t.replace(" ", MARK) for t in part.column(0).to_pylist()]
-            whole = "".join(marked)
-            codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
-            offsets = np.cumsum([0, *map(len, marked)])
-            mark, free = codes == ord(MARK), ~joins[codes]
-            new = np.ones(len(codes) + 1, bool)
-            new[1:-1] = (mark[1:] & ~mark[:-1]) | free[1:] | free[:-1]
-            new[offsets] = True
-            starts = np.flatnonzero(new[:-1])
-            hashes = run_hashes((codes + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93), starts)
-            _, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-            ends = np.append(starts[1:], len(codes))
-            words = [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-            if len(cache) > KEPT_WORDS:
-                cache.clear()
-            fresh = sorted(w for w in words if w not in cache)
-            cache.update(zip(fresh, find(fresh)))
-            lists = [cache[w] for w in words]
-            sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-            flat = np.fromiter((i for x in lists for i in x), np.int32, int(sizes.sum()))
-            values.append(flat[_spread((np.cumsum(sizes) - sizes)[inverse], sizes[inverse])])
-            before = np.concatenate(([0], np.cumsum(sizes[inverse])))
-            counts.append(np.diff(before[np.searchsorted(starts, offsets)]))
-        offsets = np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values)), mask=texts.is_null())
+        numbers, joined = _neighbours(known.parts)
+        cache: dict[str, bytes] = {}
+        for texts in batches:
+            values, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+            for part in text_slices(pa.record_batch([large_strings(texts)], names=["text"]), 0):
+                marked = [(MARK if known.prefix and t else "") + t.replace(" ", MARK) for t in part.column(0).to_pylist()]
+                whole = "".join(marked)
+                codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+                offsets = np.cumsum([0, *map(len, marked)])
+                letters = numbers[codes]
+                new = np.ones(len(codes) + 1, bool)
+                new[1:-1] = ~joined[letters[:-1], letters[1:]]
+                new[offsets] = True
+                starts = np.flatnonzero(new[:-1])
+                hashes = run_hashes((codes + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93), starts)
+                _, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+                ends = np.append(starts[1:], len(codes))
+                words = [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+                if len(cache) > KEPT_WORDS:
+                    cache = {w: cache[w] for w in words if w in cache}
+                fresh = sorted(w for w in words if w not in cache)
+                cache.update(zip(fresh, find(fresh)))
+                lists = [cache[w] for w in words]
+                sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
+                flat = np.frombuffer(b"".join(lists), np.int32)
+                values.append(flat[_spread((np.cumsum(sizes) - sizes)[inverse], sizes[inverse])])
+                before = np.concatenate(([0], np.cumsum(sizes[inverse])))
+                counts.append(np.diff(before[np.searchsorted(starts, offsets)]))
+            offsets = np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values)), mask=texts.is_null())
 
     return to_ids(text)
 
