@@ -20,16 +20,27 @@ def _section(df: DataFrame, section: str, item, value) -> DataFrame:
 def ev_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """(section, item, value) rows covering every stage of the study.
 
-    Profiles the table, counts the populations, summarises the cleaned range
-    and price, draws the range histogram, ranks counties, correlates range,
-    price and year, and fits and compares every price model on one split.
+    Profiles the table, counts the populations and repeated rows, summarises
+    the cleaned range and price, gives the figures behind each chart (range
+    histogram, box plots by make, monthly trend, vehicle types), ranks
+    counties, cities, models and districts, correlates range, price and year,
+    and fits and compares every price model on one split.
     Each part is a small aggregate; only those results meet in the union.
-    Feature importances come from the models fitted for the comparison.
+    Importances are those of the forest and of 20 boosted trees on range and year.
     """
-    comparison, fitted = price_models.fit_price_models(spark, data_dir)
+    comparison, fitted, train = price_models.fit_price_models(spark, data_dir)
     importances = feature_importances(spark, fitted["random_forest"], "random_forest").unionByName(
-        feature_importances(spark, fitted["gbt_10"], "gbt_10")
+        price_models.boosted_importances(spark, train)
     )
+    boxes = charts.range_box_stats_by_make(spark, data_dir)
+    box_figures = F.array(
+        *[
+            F.struct(F.lit(c).alias("stat"), F.col(c).cast("double").alias("v"))
+            for c in boxes.columns
+            if c != "make"
+        ]
+    )
+    points = charts.segment_scatter(spark, data_dir)
     parts = [
         _section(profiles.population_funnel(spark, data_dir), "population", F.col("population"), F.col("n")),
         _section(
@@ -57,6 +68,26 @@ def ev_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("mean_range"),
         ),
         _section(rankings.top_cities(spark, data_dir), "top_cities", F.concat_ws(":", "rank", "city"), F.col("n")),
+        _section(rankings.top_models(spark, data_dir), "top_models", F.concat_ws(":", "rank", "model"), F.col("n")),
+        _section(
+            rankings.top_districts(spark, data_dir),
+            "top_districts",
+            F.concat_ws(":", "rank", "legislative_district"),
+            F.col("n"),
+        ),
+        _section(rankings.state_mean_range(spark, data_dir), "state_mean_range", F.col("state"), F.col("mean_range")),
+        _section(
+            profiles.duplicate_row_count(spark, data_dir), "duplicates", F.lit("repeated_rows"), F.col("n_duplicates")
+        ),
+        _section(
+            charts.monthly_registration_counts(spark, data_dir), "monthly_registrations", F.col("month_end"), F.col("n")
+        ),
+        _section(
+            boxes.select("make", F.inline(box_figures)), "range_box_by_make", F.concat_ws("|", "make", "stat"), F.col("v")
+        ),
+        _section(
+            points.groupBy("segment").agg(F.sum("n").alias("n")), "segment_rows", F.col("segment"), F.col("n")
+        ),
         _section(
             correlations.correlation_matrix(spark, data_dir),
             "correlation",

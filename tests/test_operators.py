@@ -241,3 +241,24 @@ def test_wide_correlation_matrix_matches_pairwise(spark):
     assert set(wide) == set(narrow)
     for k, v in narrow.items():
         assert (v is None and wide[k] is None) or wide[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_projection_and_constant_filters(spark):
+    df = spark.createDataFrame([("WA", 1, "x"), ("wa", 2, None), (None, 3, "y")], "`home state` string, n int, t string")
+    assert cleaning.select_columns(df, ["n", "home state"]).columns == ["n", "home state"]
+    assert cleaning.rename_columns(df, {"home state": "state", "absent": "z"}).columns == ["state", "n", "t"]
+    assert rows(cleaning.filter_equals(df, "home state", "WA")) == [("WA", 1, "x")]
+    filled = cleaning.fill_constant(df, {"home state": "OR", "t": "-"})
+    assert sorted(rows(filled), key=lambda r: r[1]) == [("WA", 1, "x"), ("wa", 2, "-"), ("OR", 3, "y")]
+
+
+def test_sorting_places_nulls_as_asked(spark):
+    df = spark.createDataFrame([(2,), (None,), (3,), (1,)], "x int")
+    assert [r.x for r in grouping.sort_rows(df, ["x"]).collect()] == [1, 2, 3, None]
+    assert [r.x for r in grouping.sort_rows(df, ["x"], descending=True, nulls_first=True).collect()] == [None, 3, 2, 1]
+
+
+def test_tables_of_counts_keep_their_order(spark):
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("c",), ("c",), (None,)], "x string")
+    assert rows(grouping.value_distribution(df, "x")) == [("a", 1), ("b", 1), ("c", 2), (None, 2)]
+    assert rows(grouping.frequency_table(df, "x")) == [("c", 2), (None, 2), ("a", 1), ("b", 1)]

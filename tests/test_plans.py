@@ -59,3 +59,12 @@ def test_feature_queries_shuffle_only_the_columns_they_return(spark, sf0001):
 
     plan = log_range_feature(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [dol_vehicle_id" in plan and "vehicle_location" not in plan.split("Relation")[0]
+
+
+def test_histogram_reads_its_table_once(spark, sf0001):
+    from evlens.plans.charts import range_histogram
+
+    hist = range_histogram(spark, sf0001)
+    hist.collect()
+    plan = hist._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
