@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from evlens.llm import byte_pairs
 from evlens.llm.contamination import contaminated
 from evlens.llm.labels import fold, labelled_sample
 from evlens.llm.language_model import score_texts
@@ -93,3 +94,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_texts(_read(spark, data_dir, "documents"), fold(F.col("doc_id"), 5) != 1)
     held_out = (fold(F.col("doc_id"), 5) == 1).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-pair ids, and the digest of the bytes that they decode to."""
+    vocab = byte_pairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = _read(spark, data_dir, "documents").select("doc_id", byte_pairs.encode(F.col("text"), vocab).alias("ids"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), vocab), 256).alias("decoded_sha256"),
+    )
