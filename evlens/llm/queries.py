@@ -18,6 +18,7 @@ from evlens.llm.near import similar_documents
 from evlens.llm.pages import extract
 from evlens.llm.pieces import decode, encode
 from evlens.llm.quality import fit_quality, quality, word_vectors
+from evlens.llm.ranked_search import search
 from evlens.llm.repeats import remove_repeats
 from evlens.llm.toxicity import fit_toxicity, toxicity
 from evlens.sources.sinks import checkpoint_dir
@@ -106,3 +107,8 @@ def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(F.col("ids"), vocab), 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    return search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
