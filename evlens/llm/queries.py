@@ -16,6 +16,7 @@ from evlens.llm.labels import fold, labelled_sample
 from evlens.llm.language_model import score_texts
 from evlens.llm.near import similar_documents
 from evlens.llm.pages import extract
+from evlens.llm.phrases import collocations
 from evlens.llm.pieces import decode, encode
 from evlens.llm.quality import fit_quality, quality, word_vectors
 from evlens.llm.ranked_search import search
@@ -112,3 +113,8 @@ def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that score highest for each benchmark item."""
     return search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(_read(spark, data_dir, "documents")).withColumnRenamed("group", "lang")
