@@ -32,8 +32,8 @@ SAMPLE_PARTS = 8
 SAMPLE_BAR = 0.4
 BROADCAST_GROUPS = 100_000
 LEAST_BITS, MOST_BITS = 24, 31
-SLICE_BYTES = 1 << 23
-OUTPUT_ROWS = 1 << 17
+SLICE_BYTES = 1 << 21
+OUTPUT_ROWS = 1 << 15
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _KIND = np.zeros(256, np.uint8)
@@ -109,7 +109,8 @@ def _count(text: _Text, group: str, longest: int, before: np.ndarray | None, see
     """Occurrences of each phrase whose parts `seen` reports, unless `before` already did; single words where `before` is None."""
 
     def rows(phrases: pa.Array, n: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([group] * len(n), pa.string()), phrases, pa.array(n), pa.array(known)], ["group", "phrase", "n", "known"])
+        keys = pc.binary_join_element_wise(pc.if_else(pa.array(known), f"{group}\n+", f"{group}\n-"), phrases, "")
+        return pa.RecordBatch.from_arrays([keys, pa.array(n)], ["key", "n"])
 
     if before is None:
         yield rows(pa.array([""]), np.array([len(text.word)]), np.array([True]))
@@ -141,8 +142,11 @@ def _count(text: _Text, group: str, longest: int, before: np.ndarray | None, see
         code = pairs.indices.to_numpy().astype(np.int64)
 
 
-def _counted(docs: DataFrame, longest: int, before: np.ndarray | None, seen: np.ndarray) -> DataFrame:
-    """Exact counts, as (group, phrase, n, known), where known says whether `seen` reports the phrase itself."""
+def _counted(docs: DataFrame, least: float, longest: int, before: np.ndarray | None, seen: np.ndarray) -> DataFrame:
+    """Phrases with exact counts of `least` or more, as (group, phrase, n, known), where known says whether `seen` reports the phrase.
+
+    Rows are shuffled as one text, the group and the phrase with + or - for known between them, which keeps them small.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((before, seen))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,9 +158,13 @@ def _counted(docs: DataFrame, longest: int, before: np.ndarray | None, seen: np.
                     if len(text.word):
                         with np.errstate(over="ignore"):
                             yield from _count(text, group, longest, before, seen)
+                    del text
+                    pa.default_memory_pool().release_unused()
 
-    rows = docs.mapInArrow(count, "group string, phrase string, n long, known boolean")
-    return rows.groupBy("group", "phrase").agg(F.sum("n").alias("n"), F.first("known").alias("known"))
+    rows = docs.mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    phrase = F.substring_index("key", "\n", -1)
+    group = F.expr("left(key, length(key) - length(substring_index(key, '\n', -1)) - 1)")
+    return rows.select(group.alias("group"), F.substring(phrase, 2, 2**31 - 1).alias("phrase"), "n", phrase.startswith("+").alias("known"))
 
 
 def _add(seen: np.ndarray, phrases: DataFrame) -> np.ndarray:
@@ -180,7 +188,7 @@ def frequent_phrases(docs: DataFrame, least: float, longest: int, proposed: Data
     if proposed is not None:
         seen = _add(seen, proposed)
     while True:
-        counted = _counted(docs, longest, before, seen).where(F.col("n") >= least).checkpoint()
+        counted = _counted(docs, least, longest, before, seen).checkpoint()
         found = counted if found is None else found.union(counted)
         missed = counted.where(~F.col("known") & (F.size(F.split("phrase", " ")) < longest))
         if missed.isEmpty():
