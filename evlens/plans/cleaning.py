@@ -126,3 +126,24 @@ def range_outliers(spark: SparkSession, data_dir: str, factor: float = 5.0) -> D
         .filter(F.col("reason").isNotNull())
         .select(pop.VEHICLE_KEY, pop.LOAD_TIME, "make_norm", "model_norm", pop.YEAR, pop.RANGE, "group_median", "reason")
     )
+
+
+SEGMENTS = {"BEV": pop.BEV, "PHEV": pop.PHEV}
+SEGMENT_NUMBERS = [pop.YEAR, pop.DISTRICT, pop.RANGE, pop.PRICE]
+
+
+def segment_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one narrow numeric table per vehicle type, of rows with a known range, and return both together.
+
+    Rerunning replaces the tables. Repeated rows stay repeated, and missing numbers stay NULL.
+    """
+    rows = cleaning.sentinel_to_null(pop.raw(spark, data_dir), [pop.RANGE, pop.PRICE])
+    both = None
+    for segment, ev_type in SEGMENTS.items():
+        part = cleaning.filter_not_null(cleaning.filter_equals(rows, "ev_type", ev_type), pop.RANGE)
+        part = cleaning.select_columns(part, [pop.VEHICLE_KEY, *SEGMENT_NUMBERS])
+        part = cleaning.cast_columns(part, dict.fromkeys(SEGMENT_NUMBERS, "double"))
+        part = part.select(F.lit(segment).alias("segment"), "*")
+        part = publish_table(part, table_location(spark, data_dir, f"segment_{segment.lower()}"))
+        both = part if both is None else both.unionByName(part)
+    return both

@@ -7,12 +7,16 @@ of `data_dir` into the shared output root and returns the resulting table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evlens.functions.numeric import month_end
 from evlens.plans import populations as pop
+from evlens.sources.sinks import publish_table, read_published
 from evlens.sources.tables import REGISTRATION_SCHEMA, REGISTRATIONS
 from evlens.streaming.common import (
     batch_writer,
@@ -83,9 +87,19 @@ MONTH_SCHEMA = T.StructType(
 )
 
 
-def _overwrite(path: str):
+def _read_or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: T.StructType | str) -> DataFrame:
+    """What `read` finds, or no rows if no run has written yet."""
+    try:
+        return read()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def _publish(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        publish_table(batch, path)
 
     return write
 
@@ -113,9 +127,9 @@ def monthly_counts(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     run_available(
-        counts.writeStream.outputMode("complete").foreachBatch(_overwrite(table_path)), checkpoint
+        counts.writeStream.outputMode("complete").foreachBatch(_publish(table_path)), checkpoint
     )
-    return spark.read.schema(MONTH_SCHEMA).parquet(table_path)
+    return _read_or_empty(spark, lambda: read_published(spark, table_path), MONTH_SCHEMA)
 
 
 def streaming_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +160,8 @@ def watermarked_monthly_counts(
     (event-time windows need a fixed length) and each day is written once,
     when it is final. Returns (month_end, n, is_final): a month is final when
     the watermark has passed its last day; a month still open shows the days
-    finalised so far.
+    finalised so far. The watermark of every run is kept beside the table, so a
+    final month stays final when a later run finds no new data.
     """
     rows = _source(spark, source_dir, file_pattern, max_files_per_trigger).select(
         pop.VEHICLE_KEY, utc_instant(pop.EVENT_TIME).alias("event_time")
@@ -161,16 +176,25 @@ def watermarked_monthly_counts(
     query = run_available(
         days.writeStream.outputMode("append").foreachBatch(batch_writer(table_path)), checkpoint
     )
-    watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
-    final_before = F.to_date(F.lit(watermark[:10])) if watermark else F.lit(None).cast("date")
+    reached = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
+    if reached:
+        day = spark.range(1).select(F.to_date(F.lit(reached[:10])).alias("day"))
+        day.write.mode("append").parquet(f"{table_path}-watermarks")
     daily = read_batches(spark, table_path, DAY_SCHEMA)
+    # A written day is final too, should a run have stopped before it kept its watermark.
+    passed = daily.select(F.date_add("day", 1).alias("day")).union(_watermarks(spark, table_path))
     return (
         daily.groupBy(F.last_day("day").alias("month_end"))
         .agg(F.sum("n").cast("bigint").alias("n"))
-        .withColumn("is_final", F.coalesce(F.col("month_end") < final_before, F.lit(False)))
+        .crossJoin(F.broadcast(passed.agg(F.max("day").alias("final_before"))))
+        .select("month_end", "n", (F.col("month_end") < F.col("final_before")).alias("is_final"))
     )
 
 
+def _watermarks(spark: SparkSession, table_path: str) -> DataFrame:
+    return _read_or_empty(spark, lambda: spark.read.parquet(f"{table_path}-watermarks"), "day date")
+
+
 def streaming_watermarked_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the registration table of `data_dir` into monthly counts with a 30-day lateness limit."""
     table, checkpoint = stream_paths(spark, data_dir, "watermarked_monthly_counts")

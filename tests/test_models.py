@@ -141,3 +141,15 @@ def test_approximate_quartiles_rank_error(spark, sf001):
             assert v in vs
             assert sum(x < v for x in vs) <= p * n + 0.01 * n
             assert sum(x <= v for x in vs) >= p * n - 0.01 * n
+
+
+def test_forest_does_not_depend_on_the_order_of_rows(spark, synthetic):
+    fits = []
+    for rows in (synthetic.repartition(3), synthetic.orderBy(F.desc("base_msrp")).coalesce(1), synthetic.repartition(11, "model_year")):
+        forest = models.fit_random_forest(rows, ["electric_range", "model_year"], "base_msrp", num_trees=5, keys=["id"])
+        fits.append((forest.regressor.toDebugString.split("\n", 1)[1], forest.importances()))
+    assert fits[0] == fits[1] == fits[2]
+
+
+def test_forest_query_repeats(spark, sf0001):
+    assert price_models.random_forest_price_model(spark, sf0001).collect() == price_models.random_forest_price_model(spark, sf0001).collect()

@@ -173,6 +173,8 @@ def test_watermarked_counts_drop_rows_later_than_the_limit(spark):
     assert got["2024-01-31"] == (1, True)
     assert got["2024-03-31"] == (2, True)
     assert "2024-06-30" not in got
+    again = stream_registrations.watermarked_monthly_counts(spark, src, table, ck, max_files_per_trigger=1)
+    assert {r.month_end.isoformat(): (r.n, r.is_final) for r in again.collect()} == got
 
 
 def test_ingest_with_a_repeat_horizon_keeps_each_row_once(spark):
