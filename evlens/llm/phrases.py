@@ -29,7 +29,7 @@ from evlens.llm.arrays import mix, text_slices, words_of
 from evlens.sources.sinks import checkpoint_dir
 
 SAMPLE_PARTS = 8
-SAMPLE_BAR = 0.4
+SAMPLE_BAR = 0.7
 BROADCAST_GROUPS = 100_000
 LEAST_BITS, MOST_BITS = 24, 31
 SLICE_BYTES = 1 << 21
@@ -117,10 +117,10 @@ def _count(text: _Text, group: str, longest: int, before: np.ndarray | None, see
     code, hashes = text.word, _group_hash(group) * _STEP + text.hashes
     fresh = np.full(len(hashes), before is None)
     first = np.flatnonzero(np.diff(np.maximum.accumulate(code), prepend=-1))
-    place = np.arange(len(code))
+    place, order = np.arange(len(code)), np.arange(len(hashes))
     for k in range(1, longest + 1):
         known, n = _holds(seen, hashes), np.bincount(code, minlength=len(hashes))
-        chosen = np.flatnonzero(fresh)
+        chosen = order[fresh[order]]
         for a in range(0, len(chosen), OUTPUT_ROWS):
             part = chosen[a : a + OUTPUT_ROWS]
             yield rows(text.phrases(place[first[part]], k), n[part], known[part])
@@ -138,6 +138,7 @@ def _count(text: _Text, group: str, longest: int, before: np.ndarray | None, see
         pairs = pa.array(code * len(text.hashes) + text.word[place + k]).dictionary_encode()
         first = np.flatnonzero(np.diff(np.maximum.accumulate(pairs.indices.to_numpy()), prepend=-1))
         hashes = hashes[code[first]] * _STEP + text.hashes[text.word[place[first] + k]]
+        order = np.argsort(pairs.dictionary.to_numpy())  # phrases with the same beginning together compress better
         fresh = ~(earlier[place[first]] & earlier[place[first] + 1])
         code = pairs.indices.to_numpy().astype(np.int64)
 
