@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 1500
-LONGEST_TEXT = 20_000
+PASSAGE_CHARS = 20_000
 
 
 def fold(key: Column, folds: int) -> Column:
@@ -22,14 +22,14 @@ def labelled_sample(
     key: str = "doc_id",
     text: str = "text",
     rows: int = SAMPLE_ROWS,
-    longest: int = LONGEST_TEXT,
+    passage: int = PASSAGE_CHARS,
 ) -> DataFrame:
     """Up to `rows` documents of each class as (sample_text, sample_label, sample_share).
 
     The choice depends only on a hash of the id, so it is the same on every run.
-    Only texts of up to `longest` characters are learnt from. `sample_share` is
-    the class's share of all labelled rows, for weights. Rows without a label,
-    an id or a text are left out.
+    A text of more than `passage` characters gives a passage of that length from anywhere
+    in it, placed by the hash of the text. `sample_share` is the class's share of all
+    labelled rows, for weights. Rows without a label, an id or a text are left out.
     """
     known = labels.select(F.col(key).alias("_id"), F.col(label).cast("int").alias("sample_label")).dropna()
     n = {r[0]: r[1] for r in known.groupBy("sample_label").count().collect()}
@@ -38,9 +38,11 @@ def labelled_sample(
         part = known.where(F.col("sample_label") == value).orderBy(F.xxhash64("_id"), "_id").limit(rows)
         part = part.withColumn("sample_share", F.lit(n.get(value, 0) / max(1, sum(n.values()))))
         chosen = part if chosen is None else chosen.union(part)
-    texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("sample_text"))
-    texts = texts.where(F.col("sample_text").isNotNull() & (F.length("sample_text") <= longest))
-    return texts.join(F.broadcast(chosen.dropDuplicates(["_id"])), "_id").drop("_id")
+    texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).dropna()
+    texts = texts.join(F.broadcast(chosen.dropDuplicates(["_id"])), "_id")
+    spare = F.greatest(F.length("_text") - passage, F.lit(0))
+    start = (F.pmod(F.xxhash64("_text"), spare + 1) + 1).cast("int")
+    return texts.select(F.substring("_text", start, F.lit(passage)).alias("sample_text"), "sample_label", "sample_share")
 
 
 def weights(labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
