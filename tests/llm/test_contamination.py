@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from evlens.llm.contamination import contaminated
 
 
@@ -48,6 +50,34 @@ def test_odd_rows(spark):
     assert contaminated(df, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", [8, 10, 12, 16, 20, 30])
+def test_finds_nine_of_ten_items_with_replaced_words(spark, length):
+    rng = random.Random(length)
+    items = [(i, [f"w{rng.randrange(10**6)}" for _ in range(length)]) for i in range(400)]
+    docs = []
+    for key, item in items:
+        replaced = set(rng.sample(range(length), int(0.4 * length)))
+        held = ["other" if i in replaced else w for i, w in enumerate(item)]
+        docs.append((key, " ".join(["before"] * rng.randrange(9) + held + ["after"] * rng.randrange(9))))
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert all(r.doc_id == r.item_id for r in found)
+    assert len(found) >= 0.9 * len(items)
+
+
+def test_short_items_count_only_whole(spark):
+    bench = spark.createDataFrame([(1, "red green blue cyan"), (2, "one two three four five six"), (3, "a b c")], "item_id long, text string")
+    texts = ["x red green blue cyan", "red green blue x cyan", "one two three four five six", "one two three four five x", "a b c", "green blue cyan"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.position) for r in contaminated(df, bench).collect()} == {(0, 1, 1), (2, 2, 0)}
+
+
+def test_long_runs_of_one_word(spark):
+    bench = spark.createDataFrame([(1, "na " * 12)], "item_id long, text string")
+    df = spark.createDataFrame([(1, "na " * 300_000), (2, "na " * 5)], "doc_id long, text string")
+    assert [tuple(r) for r in contaminated(df, bench).collect()] == [(1, 1, 12, 12, 1.0, 0)]
+
+
 def test_no_python_in_the_plan(spark, capsys):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     contaminated(df, df.withColumnRenamed("doc_id", "item_id")).explain()
