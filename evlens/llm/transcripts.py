@@ -26,6 +26,7 @@ TURNS = T.ArrayType(T.StructType([T.StructField("role", T.StringType()), T.Struc
 
 
 class RoleModel(NamedTuple):
+    roles: list[str]
     start: np.ndarray
     steps: np.ndarray
     seen: list[tuple[dict, np.ndarray]]  # per feature: log-probability by value, and of unknown values
@@ -43,17 +44,20 @@ def _features(line: str) -> tuple:
 def fit_roles(sample: DataFrame) -> RoleModel:
     """Count steps and features in a bounded sample of transcripts.
 
-    `sample` holds (transcript, roles), where roles names the role of every line's
-    turn and is upper-case for a turn's first line.
+    `sample` holds (transcript, roles), where roles has a struct for every line: the
+    role of its turn, and whether it is the turn's first line. The model knows the
+    roles of the sample, whatever their names, besides the usual four.
     """
-    states = {**{r.upper(): 2 * i for i, r in enumerate(ROLES)}, **{r: 2 * i + 1 for i, r in enumerate(ROLES)}}
+    rows = sample.select("transcript", "roles").collect()
+    roles = [*ROLES, *sorted({role for row in rows for role, _ in row.roles or []} - set(ROLES))]
+    states = {(role, first): 2 * i + (not first) for i, role in enumerate(roles) for first in (True, False)}
     n = len(states)
     start, steps = np.full(n, 0.01), np.full((n, n), 0.01)
     counts = [Counter() for _ in range(4)]
-    for text, roles in sample.select("transcript", "roles").collect():
+    for text, told in rows:
         before = None
-        for line, role in zip((text or "").split("\n"), roles or []):
-            state = states[role]
+        for line, (role, first) in zip((text or "").split("\n"), told or []):
+            state = states[role, first]
             if before is None:
                 start[state] += 1
             else:
@@ -69,7 +73,7 @@ def fit_roles(sample: DataFrame) -> RoleModel:
         values = {v for v, _ in counter}
         table = {v: np.log([(counter[v, s] + 0.02) / total[s] for s in range(n)]) for v in values}
         seen.append((table, np.log(0.02 / total)))
-    return RoleModel(np.log(start / start.sum()), np.log(steps / steps.sum(1, keepdims=True)), seen)
+    return RoleModel(roles, np.log(start / start.sum()), np.log(steps / steps.sum(1, keepdims=True)), seen)
 
 
 def _path(lines: list[str], model: RoleModel) -> list[int]:
@@ -104,7 +108,7 @@ def turns(transcript: Column, model: RoleModel) -> Column:
                 continue
             found, lines = [], text.split("\n")
             for line, state in zip(lines, _path(lines, model)):
-                role, further = ROLES[state // 2], state % 2
+                role, further = model.roles[state // 2], state % 2
                 if further and found:
                     found[-1][1].append(line)
                     continue
