@@ -3,6 +3,7 @@
 Each stage takes the documents that the one before kept, as (spark, docs,
 data_dir), and returns a DataFrame, which `run` writes as Parquet to the shared
 checkpoint folder and reads again, so a lost executor never costs more than a stage.
+What a stage wrote is removed once the next one has written its own.
 
 All stages but the last return the columns of the documents table. Rows with a
 null text pass through them; rows without an id cannot be named by a finding about
@@ -23,7 +24,7 @@ from evlens.llm.pieces import encode
 from evlens.llm.queries import piece_model
 from evlens.llm.repeats import remove_repeats
 from evlens.llm.toxicity import fit_toxicity, toxicity
-from evlens.sources.sinks import checkpoint_dir
+from evlens.sources.sinks import checkpoint_dir, remove_work
 from evlens.sources.tables import table_path
 
 TOXIC = 0.5
@@ -85,4 +86,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_work(spark, f"{folder}/{number - 1}")
     return docs
