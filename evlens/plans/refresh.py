@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evlens.functions.numeric import null_if_zero
+from evlens.functions.text import normalized_label
 from evlens.operators.versions import normalized_op, valid_changes, with_neighbor
 from evlens.plans import populations as pop
 from evlens.plans.extract import parsed_extract
@@ -90,3 +92,29 @@ def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("old_value").isNull() & F.col("new_value").isNotNull()).alias("is_researched"),
         )
     )
+
+
+def vin_prefix_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return current vehicles with unknown values filled from those with the same VIN prefix.
+
+    Makes and model years get the most frequent value, ranges and prices the lower
+    median. Both are found from counted values, so a prefix that many vehicles share
+    costs its distinct values. `filled` names the columns that received a value.
+    """
+    filled = ["make", pop.YEAR, pop.RANGE, pop.PRICE]
+    vehicles = pop.current(pop.raw(spark, data_dir).select(pop.VEHICLE_KEY, pop.LOAD_TIME, "vin_prefix", *filled))
+    vehicles = vehicles.select(
+        pop.VEHICLE_KEY, "vin_prefix", F.when(normalized_label("make").isNotNull(), F.col("make")).alias("make"), pop.YEAR,
+        null_if_zero(pop.RANGE).alias(pop.RANGE), null_if_zero(pop.PRICE).alias(pop.PRICE),
+    )
+    usual = vehicles.groupBy("vin_prefix").agg(
+        F.mode(normalized_label("make"), deterministic=True).alias("usual_make"),
+        F.mode(pop.YEAR, deterministic=True).alias(f"usual_{pop.YEAR}"),
+        *[F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c})").cast("int").alias(f"usual_{c}") for c in (pop.RANGE, pop.PRICE)],
+    )
+    received = [F.when(F.col(c).isNull() & F.col(f"usual_{c}").isNotNull(), F.lit(c)) for c in filled]
+    completed = vehicles.join(usual, "vin_prefix", "left").select(
+        pop.VEHICLE_KEY, "vin_prefix", *[F.coalesce(c, f"usual_{c}").alias(c) for c in filled],
+        F.array_compact(F.array(*received)).alias("filled"),
+    )
+    return publish_table(completed, table_location(spark, data_dir, "completed_vehicles"))
