@@ -47,6 +47,21 @@ def test_mode_imputation_and_distinct_counts(spark):
     assert rows(profiling.distinct_counts(df, ["make"])) == [("make", 3)]
 
 
+
+def test_column_profile_counts_without_sorting_all_values(spark, capsys):
+    data = [(0.0, 0, " ", True), (-0.0, 1, "a", None), (float("nan"), None, "A", False), (float("nan"), 0, None, True), (None, 0, "a", True)]
+    df = spark.createDataFrame(data, "d double, i int, s string, b boolean").repartition(3)
+    profile = profiling.column_profile(df)
+    assert sorted(rows(profile)) == [
+        (1, "d", "double", 3, 3, 2, None),
+        (2, "i", "int", 1, 3, 3, None),
+        (3, "s", "string", 1, 4, None, 1),
+        (4, "b", "boolean", 1, 3, None, None),
+    ]
+    profile.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
 def test_mode_of_all_null_column_leaves_nulls(spark):
     df = spark.createDataFrame([(None,), (None,)], "make string")
     assert rows(profiling.most_frequent(df, "make")) == [(None, 0)]
