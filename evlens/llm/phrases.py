@@ -7,6 +7,10 @@ proposed although both their parts are. Where a phrase of the border turns out f
 longer phrases may have been missed, so another pass counts what has become possible, until
 no pass finds such a phrase. The result is exact whatever the sample holds.
 
+Most phrases of the border are rare. Before they are counted by their text, a pass adds up
+their occurrences in 2^32 counters that they share by hash. Only phrases whose counter
+reaches the wanted number can be frequent, so only they are shuffled as text.
+
 The proposed phrases travel as a filter of bits. A phrase that it wrongly reports is counted
 for nothing and changes no result. The filter grows with the phrases up to 2^31 bits.
 
@@ -17,7 +21,8 @@ empty, a null group as "und". Repeated rows count as often as they are there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +52,24 @@ def _slots(phrases: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed & last, (mixed >> np.uint64(32)) & last
 
 
+def _is_set(seen: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (seen[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def _holds(seen: np.ndarray, phrases: np.ndarray) -> np.ndarray:
     """Whether the filter reports each phrase."""
-    found = np.ones(len(phrases), bool)
-    for slot in _slots(phrases, len(seen).bit_length() + 5):
-        found &= (seen[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-    return found
+    one, other = _slots(phrases, len(seen).bit_length() + 5)
+    return _is_set(seen, one) & _is_set(seen, other)
+
+
+def _counter(phrases: np.ndarray) -> np.ndarray:
+    """The shared counter, one of 2^32, of each phrase."""
+    return mix(phrases) >> np.uint64(32)
+
+
+def _may_be_frequent(full: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """Whether each phrase has a full counter; `full` has a bit for every run of counters."""
+    return _is_set(full, _counter(phrases) >> np.uint64(32 - (len(full).bit_length() + 5)))
 
 
 def _group_hash(group: str) -> np.uint64:
@@ -105,25 +122,28 @@ class _Text:
         return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(bounds), pa.py_buffer(picked)).cast(pa.string())
 
 
-def _count(text: _Text, group: str, longest: int, before: np.ndarray | None, seen: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each phrase whose parts `seen` reports, unless `before` already did; single words where `before` is None."""
+class _Possible(NamedTuple):
+    """Phrases of one length in a text that are to be counted."""
 
-    def rows(phrases: pa.Array, n: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
-        keys = pc.binary_join_element_wise(pc.if_else(pa.array(known), f"{group}\n+", f"{group}\n-"), phrases, "")
-        return pa.RecordBatch.from_arrays([keys, pa.array(n)], ["key", "n"])
+    length: int
+    hashes: np.ndarray
+    n: np.ndarray  # occurrences in the text
+    known: np.ndarray  # whether the filter reports the phrase
+    at: np.ndarray  # a place where it starts
 
-    if before is None:
-        yield rows(pa.array([""]), np.array([len(text.word)]), np.array([True]))
+    def where(self, chosen: np.ndarray | slice) -> _Possible:
+        return _Possible(self.length, *[values[chosen] for values in self[1:]])
+
+
+def _possible(text: _Text, group: str, longest: int, before: np.ndarray | None, seen: np.ndarray) -> Iterator[_Possible]:
+    """Phrases whose parts `seen` reports, unless `before` already did; single words where `before` is None."""
     code, hashes = text.word, _group_hash(group) * _STEP + text.hashes
     fresh = np.full(len(hashes), before is None)
     first = np.flatnonzero(np.diff(np.maximum.accumulate(code), prepend=-1))
     place = np.arange(len(code))
     for k in range(1, longest + 1):
         known, n = _holds(seen, hashes), np.bincount(code, minlength=len(hashes))
-        chosen = np.flatnonzero(fresh)
-        for a in range(0, len(chosen), OUTPUT_ROWS):
-            part = chosen[a : a + OUTPUT_ROWS]
-            yield rows(text.phrases(place[first[part]], k), n[part], known[part])
+        yield _Possible(k, hashes, n, known, place[first]).where(fresh)
         if k == longest:
             return
         # A longer phrase is possible where this one and the one a word later are reported.
@@ -142,24 +162,63 @@ def _count(text: _Text, group: str, longest: int, before: np.ndarray | None, see
         code = pairs.indices.to_numpy().astype(np.int64)
 
 
-def _counted(docs: DataFrame, least: float, longest: int, before: np.ndarray | None, seen: np.ndarray) -> DataFrame:
+def _count(text: _Text, group: str, longest: int, before: np.ndarray | None, seen: np.ndarray, full: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each possible phrase; with `full`, only of those that are reported or may be frequent."""
+
+    def rows(phrases: pa.Array, n: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+        keys = pc.binary_join_element_wise(pc.if_else(pa.array(known), f"{group}\n+", f"{group}\n-"), phrases, "")
+        return pa.RecordBatch.from_arrays([keys, pa.array(n)], ["key", "n"])
+
+    if before is None:
+        yield rows(pa.array([""]), np.array([len(text.word)]), np.array([True]))
+    for found in _possible(text, group, longest, before, seen):
+        if full is not None:
+            found = found.where(found.known | _may_be_frequent(full, found.hashes))
+        for a in range(0, len(found.n), OUTPUT_ROWS):
+            part = found.where(slice(a, a + OUTPUT_ROWS))
+            yield rows(text.phrases(part.at, part.length), part.n, part.known)
+
+
+def _each_text(batches: Iterator[pa.RecordBatch], use: Callable[[_Text, str], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """What `use` gives for the texts of each group, a slice at a time."""
+    for batch in batches:
+        for group in batch.column(0).unique().to_pylist():
+            for part in text_slices(batch.filter(pc.equal(batch.column(0), group)), 1, SLICE_BYTES):
+                text = _Text(part.column(1).to_pylist())
+                if len(text.word):
+                    with np.errstate(over="ignore"):
+                        yield from use(text, group)
+                del text
+                pa.default_memory_pool().release_unused()
+
+
+def _full_counters(docs: DataFrame, least: float, longest: int, seen: np.ndarray) -> np.ndarray:
+    """A filter of the counters that reach `least`, shared by the possible phrases that `seen` does not report."""
+    shared = docs.sparkSession.sparkContext.broadcast(seen)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add(text: _Text, group: str) -> Iterator[pa.RecordBatch]:
+            for found in _possible(text, group, longest, None, shared.value):
+                rare = found.where(~found.known)
+                yield pa.RecordBatch.from_arrays([pa.array(_counter(rare.hashes).astype(np.int64)), pa.array(rare.n)], ["counter", "n"])
+
+        return _each_text(batches, add)
+
+    full = docs.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    full = full.where(F.col("n") >= least).select("counter").checkpoint()
+    bits = _filter_bits(full.count())
+    return _mark(np.zeros(1 << (bits - 6), np.uint64), full.select(F.shiftright("counter", 32 - bits).alias("slot")))
+
+
+def _counted(docs: DataFrame, least: float, longest: int, before: np.ndarray | None, seen: np.ndarray, full: np.ndarray | None) -> DataFrame:
     """Phrases with exact counts of `least` or more, as (group, phrase, n, known), where known says whether `seen` reports the phrase.
 
     Rows are shuffled as one text, the group and the phrase with + or - for known between them, which keeps them small.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((before, seen))
+    shared = docs.sparkSession.sparkContext.broadcast((before, seen, full))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, seen = shared.value
-        for batch in batches:
-            for group in batch.column(0).unique().to_pylist():
-                for part in text_slices(batch.filter(pc.equal(batch.column(0), group)), 1, SLICE_BYTES):
-                    text = _Text(part.column(1).to_pylist())
-                    if len(text.word):
-                        with np.errstate(over="ignore"):
-                            yield from _count(text, group, longest, before, seen)
-                    del text
-                    pa.default_memory_pool().release_unused()
+        return _each_text(batches, lambda text, group: _count(text, group, longest, *shared.value))
 
     rows = docs.mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     phrase = F.substring_index("key", "\n", -1)
@@ -167,33 +226,43 @@ def _counted(docs: DataFrame, least: float, longest: int, before: np.ndarray | N
     return rows.select(group.alias("group"), F.substring(phrase, 2, 2**31 - 1).alias("phrase"), "n", phrase.startswith("+").alias("known"))
 
 
-def _add(seen: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """The filter with more phrases. The driver gets the changed words of the filter, never the phrases."""
-    slot = F.explode(_phrase_slots(F.col("group"), F.col("phrase"), len(seen).bit_length() + 5))
-    words = phrases.select(slot.alias("slot")).groupBy(F.expr("slot >> 6").alias("word"))
+def _filter_bits(entries: int) -> int:
+    return min(MOST_BITS, max(LEAST_BITS, (32 * entries).bit_length()))
+
+
+def _mark(seen: np.ndarray, slots: DataFrame) -> np.ndarray:
+    """The filter with more bits set. The driver gets the changed words of the filter, never the phrases."""
+    words = slots.groupBy(F.expr("slot >> 6").alias("word"))
     words = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
     out = seen.copy()
     out[words["word"].to_numpy()] |= words["bits"].to_numpy().view(np.uint64)
     return out
 
 
+def _add(seen: np.ndarray, phrases: DataFrame) -> np.ndarray:
+    """The filter with more phrases."""
+    slot = F.explode(_phrase_slots(F.col("group"), F.col("phrase"), len(seen).bit_length() + 5))
+    return _mark(seen, phrases.select(slot.alias("slot")))
+
+
 def frequent_phrases(docs: DataFrame, least: float, longest: int, proposed: DataFrame | None = None) -> DataFrame:
     """All phrases of up to `longest` words that occur `least` times or more, as (group, phrase, n).
 
     The empty phrase stands for all words of a group. `docs` has a group and a text (binary). Each pass ends with a checkpoint, so a lost
     executor costs a pass at most. Without proposals every length takes a pass.
     """
-    size = LEAST_BITS if proposed is None else min(MOST_BITS, max(LEAST_BITS, (32 * proposed.count()).bit_length()))
-    before, seen, found = None, np.zeros(1 << (size - 6), np.uint64), None
+    size = LEAST_BITS if proposed is None else _filter_bits(proposed.count())
+    before, seen, full, found = None, np.zeros(1 << (size - 6), np.uint64), None, None
     if proposed is not None:
         seen = _add(seen, proposed)
+        full = _full_counters(docs, least, longest, seen)
     while True:
-        counted = _counted(docs, least, longest, before, seen).checkpoint()
+        counted = _counted(docs, least, longest, before, seen, full).checkpoint()
         found = counted if found is None else found.union(counted)
         missed = counted.where(~F.col("known") & (F.size(F.split("phrase", " ")) < longest))
         if missed.isEmpty():
             return found.drop("known")
-        before, seen = seen, _add(seen, missed)
+        before, seen, full = seen, _add(seen, missed), None
 
 
 def collocations(

@@ -3,9 +3,13 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from evlens.llm.phrases import collocations
+from evlens.llm.arrays import words_of
+from evlens.llm.phrases import _full_counters, _group_hash, _may_be_frequent, collocations
 
 
 def plain(rows, least, longest, keep):
@@ -56,3 +60,14 @@ def test_no_documents_and_clashing_names(spark):
     assert mined(spark.createDataFrame([], schema)) == []
     rows = spark.createDataFrame([("en", "b c " * 9, "z", 1)], schema)
     assert [row[2] for row in mined(rows, 5, 3, 10)] == ["b c", "b c b", "c b c"]
+
+
+def test_rare_phrases_are_told_from_frequent_ones_before_they_are_shuffled(spark):
+    rare = [f"w{i}" for i in range(5000)]
+    docs = spark.createDataFrame([("en", " ".join(rare)), ("en", "often " * 12), ("en", "often " * 8)], "group string, text string")
+    docs = docs.withColumn("text", F.col("text").cast("binary")).repartition(3)
+    full = _full_counters(docs, 20, 5, np.zeros(1 << 18, np.uint64))
+    with np.errstate(over="ignore"):
+        hashes = _group_hash("en") * np.uint64(0x9E3779B97F4A7C15) + words_of(pa.array(["often", *rare])).hashes
+    likely = _may_be_frequent(full, hashes)
+    assert likely[0] and likely[1:].sum() < 50
