@@ -31,6 +31,7 @@ MARK = "▁"
 NEVER = float("inf")
 KEPT_WORDS = 150_000
 KEPT_PAIRS = 1 << 17
+DECODED_ROWS = 256
 
 
 class Vocabulary(NamedTuple):
@@ -170,6 +171,7 @@ def encode(text: Column, path: str) -> Column:
     """Ids of the text's pieces, as array<int>. An empty text has none, a null text gives null.
 
     The vocabulary is sent to the executors once; its size does not depend on the data.
+    Ids leave a slice of texts at a time, so that those of a whole batch are never held.
     """
     vocabulary = read_vocabulary(path)
     shared = SparkSession.getActiveSession().sparkContext.broadcast(vocabulary)
@@ -181,8 +183,7 @@ def encode(text: Column, path: str) -> Column:
         numbers, joined = _neighbours(known.parts)
         cache: dict[str, bytes] = {}
         for texts in batches:
-            values, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-            for part in text_slices(pa.record_batch([large_strings(texts)], names=["text"]), 0):
+            for part in text_slices(pa.record_batch([large_strings(texts), texts.is_null()], names=["text", "missing"]), 0):
                 marked = [(MARK if known.prefix and t else "") + t.replace(" ", MARK) for t in part.column(0).to_pylist()]
                 whole = "".join(marked)
                 codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
@@ -203,15 +204,28 @@ def encode(text: Column, path: str) -> Column:
                 lists = [cache[w] for w in words]
                 sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
                 flat = np.frombuffer(b"".join(lists), np.int32)
-                values.append(flat[_spread((np.cumsum(sizes) - sizes)[inverse], sizes[inverse])])
+                values = flat[_spread((np.cumsum(sizes) - sizes)[inverse], sizes[inverse])]
                 before = np.concatenate(([0], np.cumsum(sizes[inverse])))
-                counts.append(np.diff(before[np.searchsorted(starts, offsets)]))
-            offsets = np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values)), mask=texts.is_null())
+                bounds = before[np.searchsorted(starts, offsets)].astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(bounds), pa.array(values), mask=part.column(1))
 
     return to_ids(text)
 
 
+def _decoded(batches: Iterator[pa.Array], texts: list[bytes], prefix: bool) -> Iterator[pa.Array]:
+    """The texts of lists of ids, some rows at a time, so that those of a whole batch are never held."""
+    for lists in batches:
+        for start in range(0, len(lists), DECODED_ROWS):
+            out = []
+            for one in lists.slice(start, DECODED_ROWS):
+                if not one.is_valid:
+                    out.append(None)
+                    continue
+                joined = b"".join([texts[i] for i in one.values.drop_null().to_numpy(zero_copy_only=False)])
+                out.append((joined[1:] if prefix and joined[:1] == b" " else joined).decode("utf-8", "replace"))
+            yield pa.array(out, pa.string())
+
+
 def decode(ids: Column, path: str) -> Column:
     """Text of an array of ids: the exact inverse of `encode`, but for the mark itself, which becomes a space.
 
@@ -221,15 +235,7 @@ def decode(ids: Column, path: str) -> Column:
     shared = SparkSession.getActiveSession().sparkContext.broadcast((vocabulary.texts, vocabulary.prefix))
 
     @F.arrow_udf(T.StringType())
-    def to_text(lists: pa.Array) -> pa.Array:
-        texts, prefix = shared.value
-        out = []
-        for one in lists:
-            if not one.is_valid:
-                out.append(None)
-                continue
-            joined = b"".join([texts[i] for i in one.values.drop_null().to_numpy(zero_copy_only=False)])
-            out.append((joined[1:] if prefix and joined[:1] == b" " else joined).decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+    def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _decoded(batches, *shared.value)
 
     return to_text(ids)

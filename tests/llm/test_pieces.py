@@ -3,11 +3,12 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from evlens.llm.pieces import decode, encode
+from evlens.llm.pieces import _decoded, decode, encode
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +33,10 @@ def test_equals_library(spark, path, sf001):
         assert r.back == r.text
         assert r.ids == (None if r.text is None else model.encode(r.text)), r.text
     assert df.limit(0).select(encode(df.text, path)).count() == 0
+
+
+def test_texts_of_a_large_batch_leave_in_parts():
+    lists = pa.array([[0, 1], None, []] * 1000, pa.list_(pa.int32()))
+    parts = list(_decoded(iter([lists]), [b" a", b"b"], True))
+    assert max(map(len, parts)) < 300
+    assert pa.concat_arrays(parts).to_pylist() == ["ab", None, ""] * 1000
